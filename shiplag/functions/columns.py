@@ -1,7 +1,7 @@
 """Column roles, missing values and small expression builders."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,7 +62,7 @@ def share(part: Column, whole: Column) -> Column:
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 
 
-def constant_array(values: Sequence, element_type: str) -> Column:
+def constant_array(values: Iterable, element_type: str) -> Column:
     """An array literal. It travels as one JSON string, which is far quicker than a call per element."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 

@@ -1,8 +1,9 @@
 """Shared scratch space, checkpoints and concurrent job submission."""
 
+import operator
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -39,8 +40,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def run_concurrently(spark: SparkSession, tasks: Iterable[Callable[[], Result]], threads: int = 8) -> list[Result]:
-    """Submit independent Spark actions side by side and return their results in order."""
+def results_in_order(spark: SparkSession, tasks: Iterable[Callable[[], Result]], threads: int) -> Iterator[Result]:
+    """Submit independent Spark actions side by side, and yield each result while the later ones still run."""
     with ThreadPoolExecutor(threads) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
-        return [future.result() for future in futures]
+        yield from pool.map(operator.call, [inheritable_thread_target(spark)(task) for task in tasks])
+
+
+def run_concurrently(spark: SparkSession, tasks: Iterable[Callable[[], Result]], threads: int = 8) -> list[Result]:
+    """Submit independent Spark actions side by side and wait for all their results."""
+    return list(results_in_order(spark, tasks, threads))
