@@ -172,7 +172,7 @@ def approx_cardinality(rows: DataFrame, group: str, precision_bits: int = 14) ->
         "column_name",
         "value_count",
         F.hll_sketch_estimate("_sketch").alias("distinct_in_batch"),
-        F.hll_sketch_estimate(F.coalesce(F.hll_union("_earlier", "_sketch"), "_sketch")).alias("distinct_so_far"),
+        F.hll_sketch_estimate(F.coalesce(union.combine("_earlier", "_sketch"), "_sketch")).alias("distinct_so_far"),
     )
 
 

@@ -1,9 +1,11 @@
 """The data side of an update: store, profile, check, clean, drift-test and merge arriving batches.
 
-A feed is a table of order records with `batch_no` and `row_id`. All pending batches go through each
-step together, so catching up on a hundred batches takes as many Spark jobs as taking in one.
+A feed is a table of order records with `batch_no` and `row_id`. Its pending batches are those above the
+last committed number. They go through each step together, so catching up on a hundred batches takes
+as many Spark jobs as taking in one.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -59,21 +61,40 @@ class Intake:
         return keep_latest(arrived if self.earlier is None else append_by_name(self.earlier, arrived))
 
 
-def run_intake(workspace: Workspace, feed: DataFrame, max_batches: int | None = None) -> int | None:
-    """Take in the feed's pending batches and return the last one's number; None if nothing was pending."""
-    intake = take_in(workspace, feed, max_batches)
-    if intake is None:
-        return None
-    workspace.commit(intake.last_batch)
-    return intake.last_batch
+def run_intake(
+    workspace: Workspace,
+    feed: DataFrame,
+    max_batches: int | None = None,
+    before_commit: Callable[[Intake], None] | None = None,
+) -> int | None:
+    """Take in up to `max_batches` pending batches (default: all) and return the last one's number, if any.
 
+    A failed verdict is logged and blocks nothing. `before_commit` runs on the merged batches; if it fails,
+    they stay pending.
+    """
 
-def take_in(workspace: Workspace, feed: DataFrame, max_batches: int | None = None) -> Intake | None:
-    """Every step of the intake but the commit. A failed verdict is logged and blocks nothing."""
+    def take_up_to(last_batch: int) -> int:
+        intake = _take_in(workspace, feed, last_batch)
+        if before_commit:
+            before_commit(intake)
+        workspace.commit(last_batch)
+        return last_batch
+
+    # A run that stopped after its merge is first finished with the same batches, so that none is merged twice.
+    merged = workspace.accumulated.last_step()
+    resumed = take_up_to(merged) if merged and merged > workspace.committed_batch() else None
+    if resumed and max_batches is not None:
+        return resumed
+
+    pending = feed.select(BATCH_NO).where(F.col(BATCH_NO) > workspace.committed_batch())
+    if max_batches is not None:
+        pending = pending.distinct().orderBy(BATCH_NO).limit(max_batches)
+    last_pending = pending.agg(F.max(BATCH_NO)).first()[0]
+    return resumed if last_pending is None else take_up_to(last_pending)
+
+
+def _take_in(workspace: Workspace, feed: DataFrame, last_batch: int) -> Intake:
     committed = workspace.committed_batch()
-    last_batch = _last_batch_to_take(workspace, feed, committed, max_batches)
-    if last_batch is None:
-        return None
     spark, rules = workspace.spark, workspace.settings.quality
     is_pending = F.col(BATCH_NO).between(committed + 1, last_batch)
 
@@ -105,17 +126,6 @@ def take_in(workspace: Workspace, feed: DataFrame, max_batches: int | None = Non
     return Intake(last_batch, cleaned, workspace.accumulated.read(committed))
 
 
-def _last_batch_to_take(workspace: Workspace, feed: DataFrame, committed: int, max_batches: int | None) -> int | None:
-    # A run that stopped after its merge is finished with the same batches, so that none is merged twice.
-    merged = workspace.accumulated.last_step()
-    if merged is not None and merged > committed:
-        return merged
-    pending = feed.select(BATCH_NO).where(F.col(BATCH_NO) > committed)
-    if max_batches is not None:
-        pending = pending.distinct().orderBy(BATCH_NO).limit(max_batches)
-    return pending.agg(F.max(BATCH_NO)).first()[0]
-
-
 def reject_late_rows(workspace: Workspace, arrivals: DataFrame) -> None:
     """Fail if rows at or below the committed batch are not merely replays: the intake would skip them."""
     old = arrivals.select(*ARRIVAL).where(F.col(BATCH_NO) <= workspace.committed_batch())

@@ -48,7 +48,7 @@ class UpsertTable:
 
     def merge(self, rows: DataFrame, step: int, rewrite: bool = False) -> None:
         """Upsert `rows`, aligning columns by name. With `rewrite`, the result is stored as a new snapshot."""
-        if files.exists(self.spark, f"{self.path}/{step:010d}-*/_SUCCESS"):
+        if self.has_step(step):
             return
         folders = self._folders(step)
         merged, kind = nan_to_null(rows), "changes" if folders else "snapshot"
@@ -60,6 +60,9 @@ class UpsertTable:
             merged = merged.orderBy(*order)
         merged.write.parquet(f"{self.path}/{step:010d}-{kind}", mode="overwrite")
 
+    def has_step(self, step: int) -> bool:
+        return files.exists(self.spark, f"{self.path}/{step:010d}-*/_SUCCESS")
+
     def last_step(self) -> int | None:
         folders = self._folders(None)
         return int(files.base_name(folders[-1]).partition("-")[0]) if folders else None

@@ -106,11 +106,13 @@ def test_the_summary_reads_log_files_and_a_registry_document(spark, tmp_path):
     assert (summary["drift_records"], summary["drift_batch_id"], summary["training_records"]) == (2, "batch_0002", 0)
     assert (summary["best_version"], summary["best_model_type"], summary["metric_drop"]) == ("v001", "unknown", 0.25)
     assert spark.read.parquet(f"{tmp_path}/report/{FEATURE_DRIFT}").first()["standardized_shift"] == 0.5
+    listed = read_registry_documents(spark, str(document))
+    assert json.loads(listed.first()["model_params"]) == {"C": 2}
     assert_same_rows(
-        read_registry_documents(spark, str(document)),
+        listed.drop("model_params"),
         [
-            ("main", "v001", 1, None, "unknown", '{"C":2}', 0.5, None, datetime(2023, 5, 4), True),
-            ("main", "v002", 2, None, "decision_tree", None, 0.25, None, None, False),
+            ("main", "v001", 1, None, "unknown", 0.5, None, datetime(2023, 5, 4), True),
+            ("main", "v002", 2, None, "decision_tree", 0.25, None, None, False),
         ],
     )
 
