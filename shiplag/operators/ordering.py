@@ -8,7 +8,7 @@ sample, so the cut rows are checkpointed: a retried task must see the same cuts
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shiplag.functions.columns import constant_array
@@ -60,6 +60,10 @@ class Running:
     aggregate: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
 
+    def over(self, values: Column, window: WindowSpec) -> Column:
+        """The aggregate over a window. It is null without values, even for a sketch, which would be empty."""
+        return F.when(F.count(values).over(window) > 0, self.aggregate(values).over(window))
+
 
 def running_sum(value: Column) -> Running:
     return Running(value, F.sum, lambda left, right: left + right)
@@ -80,10 +84,10 @@ def with_preceding(rows: DataFrame, by: Sequence[str], order: Sequence[str], nam
     carried = (
         placed.groupBy(*piece)
         .agg(running.aggregate(running.value).alias("_total"))
-        .select(*piece, running.aggregate(F.col("_total")).over(earlier_pieces).alias("_carried"))
+        .select(*piece, running.over(F.col("_total"), earlier_pieces).alias("_carried"))
         .where(F.col("_carried").isNotNull())
     )
-    within = placed.withColumn("_within", running.aggregate(running.value).over(earlier_rows))
+    within = placed.withColumn("_within", running.over(running.value, earlier_rows))
     total = F.coalesce(running.combine(F.col("_carried"), F.col("_within")), "_carried", "_within")
     joined = join_groups(within, F.broadcast(carried), piece, "left")
     return joined.withColumn(name, total).drop("_range", "_carried", "_within")

@@ -1,7 +1,6 @@
 """Descriptive statistics of a table, or of each of its batches."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -161,12 +160,7 @@ def approx_cardinality(rows: DataFrame, group: str, precision_bits: int = 14) ->
         .groupBy(group, "column_name")
         .agg(F.count("value").alias("value_count"), F.hll_sketch_agg(hashed, precision_bits).alias("_sketch"))
     )
-    # The union of no sketches is an empty one of Spark's default precision, so precisions may differ.
-    union = Running(
-        F.col("_sketch"),
-        partial(F.hll_union_agg, allowDifferentLgConfigK=True),
-        partial(F.hll_union, allowDifferentLgConfigK=True),
-    )
+    union = Running(F.col("_sketch"), F.hll_union_agg, F.hll_union)
     return with_preceding(sketches, ["column_name"], [group], "_earlier", union).select(
         group,
         "column_name",
