@@ -4,7 +4,6 @@ import argparse
 import sys
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiplag.plans.explore import run_exploration
@@ -31,7 +30,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         settings = load_settings(arguments.settings) if arguments.settings else Settings()
         arguments.job(Workspace(build_session(), arguments.workspace, settings), arguments)
-    except (FileNotFoundError, ValueError) as problem:
+    except (OSError, ValueError) as problem:
         print(f"shiplag: {problem}", file=sys.stderr)
         return 1
     return 0

@@ -1,7 +1,7 @@
 """Cleaning: remove repeats, drop mostly empty columns, then fill what is still missing."""
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from shiplag.functions.columns import (
 from shiplag.operators.lookup import join_lookup, settle
 from shiplag.operators.profiling import count_rows, distinct_records
 from shiplag.operators.quantiles import exact_quantiles
-from shiplag.runtime import checkpoint
+from shiplag.runtime import checkpoint, run_concurrently
 from shiplag.settings import QualityRules
 
 
@@ -86,7 +86,9 @@ class Cleaning:
     @cached_property
     def rows(self) -> DataFrame:
         """The cleaned rows. Those that filling makes equal all stay."""
-        filled = fill_median(self.records.drop(COPIES), self._numeric, self._by)
+        # Both the medians and the report are needed here, and neither depends on the other.
+        fill_numbers = partial(fill_median, self.records.drop(COPIES), self._numeric, self._by)
+        filled, _ = run_concurrently(self.records.sparkSession, [fill_numbers, lambda: self.report])
         return self.drop_sparse_columns(fill_categorical(filled, self._text, self._rules.text_fill))
 
     def drop_sparse_columns(self, rows: DataFrame) -> DataFrame:

@@ -1,9 +1,6 @@
-"""From the seven shop exports to one labelled row per order.
-
-No join here carries a hint. Spark broadcasts a dimension while its size allows, and beyond that
-adaptive execution splits the partitions of a dominant seller, product or customer.
-"""
+"""From the seven shop exports to one labelled row per order."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +9,7 @@ from pyspark.sql import functions as F
 from shiplag.functions.columns import nan_to_null, without_nan
 from shiplag.functions.labels import flag, match_flag
 from shiplag.functions.temporal import calendar_features, duration_days
+from shiplag.operators.dimensions import join_dimensions
 from shiplag.operators.lookup import local_table
 from shiplag.operators.quantiles import exact_quantiles
 from shiplag.schemas import (
@@ -30,7 +28,9 @@ from shiplag.schemas import (
 )
 
 LONG_DELIVERY_QUANTILE = 0.75
-MANIFEST = struct_of(target_column=TEXT, delivery_time_q75_days=DOUBLE, row_count=LONG, column_names=NAMES)
+# The columns of `shop_orders` that the order table is built from.
+ORDER_COLUMNS = (ORDER_ID, "customer_id", "order_status", PURCHASE_TIME, DELIVERY_TIME)
+_MANIFEST = struct_of(target_column=TEXT, delivery_time_q75_days=DOUBLE, row_count=LONG, column_names=NAMES)
 
 
 @dataclass(frozen=True)
@@ -44,20 +44,20 @@ class ShopExports:
     category_translation: DataFrame
 
 
-def translate_categories(products: DataFrame, translation: DataFrame) -> DataFrame:
-    """Add the English category to each product; null where there is no translation."""
-    return products.join(translation.select("product_category_name", CATEGORY), "product_category_name", "left")
+def translate_categories(rows: DataFrame, translation: DataFrame) -> DataFrame:
+    """Add the English name to rows that have a local category; null where there is no translation."""
+    return join_dimensions(rows, {"product_category_name": translation.select("product_category_name", CATEGORY)})
 
 
 def enrich_items(exports: ShopExports) -> DataFrame:
     """Add the English category and the seller's state to every item."""
-    categories = translate_categories(exports.products, exports.category_translation)
-    return (
-        nan_to_null(exports.order_items)
-        .join(categories.select("product_id", CATEGORY), "product_id", "left")
-        .join(exports.sellers.select("seller_id", "seller_state"), "seller_id", "left")
-        .select(*exports.order_items.columns, CATEGORY, "seller_state")
-    )
+    dimensions = {
+        "product_id": exports.products.select("product_id", "product_category_name"),
+        "seller_id": exports.sellers.select("seller_id", "seller_state"),
+    }
+    items = join_dimensions(nan_to_null(exports.order_items), dimensions)
+    translated = translate_categories(items, exports.category_translation)
+    return translated.select(*exports.order_items.columns, CATEGORY, "seller_state")
 
 
 def _total(amount: str) -> Column:
@@ -107,20 +107,20 @@ def valid_deliveries(orders: DataFrame) -> DataFrame:
     return with_duration(orders.where(F.col(DELIVERY_TIME) >= F.col(PURCHASE_TIME)))
 
 
-def assemble_orders(orders: DataFrame, exports: ShopExports) -> DataFrame:
+def assemble_orders(orders: DataFrame, exports: ShopExports, keep: Sequence[str] = ()) -> DataFrame:
     """Give each of `orders` its customer, item, payment, calendar and duration columns.
 
     Items and payments are rolled up before they meet, so they never multiply each other. An order
-    without items or payments gets nulls rather than zeros.
+    without items or payments gets nulls rather than zeros. `keep` names further columns of `orders`.
     """
+    customers = exports.shop_customers.select("customer_id", "customer_state")
     return (
-        with_duration(orders)
-        .join(exports.shop_customers.select("customer_id", "customer_state"), "customer_id", "left")
+        join_dimensions(with_duration(orders), {"customer_id": customers})
         .join(item_rollup(enrich_items(exports)), ORDER_ID, "left")
         .join(payment_rollup(exports.order_payments), ORDER_ID, "left")
         .withColumn("same_state_flag", match_flag(F.col("customer_state"), F.col("seller_state")))
         .withColumns(calendar_features(F.col(PURCHASE_TIME)))
-        .select(*[name for name in ORDER_RECORD.names if name != LABEL])
+        .select(*[name for name in ORDER_RECORD.names if name != LABEL], *keep)
     )
 
 
@@ -141,7 +141,7 @@ def dataset_manifest(orders: DataFrame) -> DataFrame:
         "row_count": found["value_count"] if found else 0,
         "column_names": ORDER_RECORD.names,
     }
-    return local_table(orders.sparkSession, [manifest], MANIFEST)
+    return local_table(orders.sparkSession, [manifest], _MANIFEST)
 
 
 def order_mart(exports: ShopExports, threshold_days: float | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiplag.functions.columns import named
+from shiplag.operators.lookup import join_groups
 from shiplag.schemas import ARRIVAL, ORDER_ID
 
 
@@ -26,3 +27,20 @@ def keep_latest(rows: DataFrame, keys: Sequence[str] = (ORDER_ID,), arrival: Seq
     others = [name for name in rows.columns if name not in keys]
     latest = F.max_by(F.struct(*map(named, others)), F.struct(*arrival)).alias("_latest")
     return rows.groupBy(*keys).agg(latest).select(*keys, "_latest.*").select(*map(named, rows.columns))
+
+
+def upsert(
+    stored: DataFrame, changes: DataFrame, keys: Sequence[str] = (ORDER_ID,), arrival: Sequence[str] = ARRIVAL
+) -> DataFrame:
+    """`keep_latest` over both tables, given that `stored` already has one row per key.
+
+    Stored rows whose key has no change pass straight through. While the changed keys are few enough for
+    Spark to broadcast, the stored table is therefore not shuffled at all.
+    """
+    if not set(keys) <= set(changes.columns):
+        return append_by_name(stored, changes)
+    if not set(keys) <= set(stored.columns):
+        return append_by_name(stored, keep_latest(changes, keys, arrival))
+    untouched = join_groups(stored, changes.select(*keys), keys, "left_anti")
+    contested = join_groups(stored, changes.select(*keys), keys, "left_semi")
+    return append_by_name(untouched, keep_latest(append_by_name(contested, changes), keys, arrival))

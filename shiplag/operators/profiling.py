@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shiplag.functions import moments
 from shiplag.functions.columns import (
     COPIES,
     constant_array,
@@ -103,19 +104,11 @@ def batch_profile(rows: DataFrame, by: Sequence[str] = (), time_column: str = PU
     )
 
 
-def _moments() -> list[Column]:
-    return [
-        F.count("value").alias("value_count"),
-        F.avg("value").alias("mean_value"),
-        F.stddev_samp("value").alias("std_value"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-    ]
-
-
 def column_moments(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per group and column: count, mean, sample standard deviation and extremes of its values."""
-    return stack_columns(rows, columns, "double", by).groupBy(*by, "column_name").agg(*_moments())
+    values = stack_columns(rows, columns, "double", by)
+    summaries = values.groupBy(*by, "column_name").agg(*moments.summarise(F.col("value")))
+    return summaries.withColumn("std_value", moments.sample_deviation()).drop("squares")
 
 
 def numeric_summary(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -126,18 +119,31 @@ def numeric_summary(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return summary.select(*by, *_SUMMARY_COLUMNS)
 
 
-def approx_numeric_summary(rows: DataFrame, group: str, accuracy: int = 2000) -> DataFrame:
-    """`numeric_summary` in one scan, with quartiles whose ranks are within `1 / accuracy` of the true ones.
+def approx_numeric_summary(rows: DataFrame, group: str, sketch_size: int = 8192) -> DataFrame:
+    """`numeric_summary` in one scan, per value of `group` and, as the `scope` 'all', for the whole table.
 
-    `scope` is the value of `group` as text, or 'all' for the whole table.
+    Quartiles come from KLL sketches, whose ranks at the default size are off by about 0.03% at most.
+    The whole table's figures are merged from those of the groups.
     """
-    estimates = F.percentile_approx("value", list(QUARTILES.values()), accuracy)
-    scope = F.when(F.grouping(group) == 1, "all").otherwise(F.col(group).cast("string"))
+    columns = numeric_columns(rows, [group])
+    summaries = [
+        F.struct(*moments.summarise(value), F.kll_sketch_agg_double(value, sketch_size).alias("_sketch"))
+        for value in (named(name).cast("double") for name in columns)
+    ]
+    quartiles = {
+        name: F.when(F.col("value_count") > 0, F.kll_sketch_get_quantile_double("_sketch", F.lit(probability)))
+        for name, probability in QUARTILES.items()
+    }
     return (
-        stack_columns(rows, numeric_columns(rows, [group]), "double", [group])
-        .rollup("column_name", group)
-        .agg(scope.alias("scope"), *_moments(), *[estimates[i].alias(name) for i, name in enumerate(QUARTILES)])
-        .where(F.col("column_name").isNotNull())
+        nan_to_null(rows)
+        .groupBy(group)
+        .agg(F.map_from_arrays(constant_array(columns, "string"), F.array(*summaries)).alias("_columns"))
+        .withColumn("scope", F.explode(F.array(F.col(group).cast("string"), F.lit("all"))))
+        .select("scope", F.explode("_columns").alias("column_name", "_summary"))
+        .select("scope", "column_name", "_summary.*")
+        .groupBy("scope", "column_name")
+        .agg(*moments.pool(), F.kll_merge_agg_double("_sketch", sketch_size).alias("_sketch"))
+        .withColumns({"std_value": moments.sample_deviation(), **quartiles})
         .select("scope", *_SUMMARY_COLUMNS)
     )
 

@@ -33,27 +33,22 @@ def exact_quantiles(
 
     Null and NaN are skipped. A column without values in a group gets no row there.
     """
-    keys = [*by, "column_name"]
-    wanted = probabilities.values()
-    value = F.col("value")
-    magnitude = F.signum(value) * F.rint((F.log(F.abs(value)) - _LOG_OF_SMALLEST_DOUBLE) * CELLS_PER_LOG_UNIT)
-    values = (
-        stack_columns(rows, columns, "double", by)
-        .where(value.isNotNull())
-        .withColumn("_magnitude", F.coalesce(magnitude, F.lit(0.0)))
-    )
-
-    counted = _count_cells(values, [*keys, "_magnitude"]).withColumns(
+    keys, wanted = [*by, "column_name"], probabilities.values()
+    counted = _count_cells(_values(rows, columns, by), [*keys, "_magnitude"]).withColumns(
         {"value_count": F.sum("_rows").over(Window.partitionBy(*keys)), "_before": F.lit(0)}
     )
-    cells = settle(_keep_wanted(counted, keys, wanted))
-    while not cells.where((F.col("_low") < F.col("_high")) & (F.col("_rows") > MAX_SORTED_ROWS)).isEmpty():
-        cells = settle(_narrow(values, cells, keys, wanted))
-    return (
-        _narrow(values, cells, keys, wanted)
-        .groupBy(*keys, "value_count")
-        .agg(*[_interpolate(probability).alias(name) for name, probability in probabilities.items()])
-    )
+    cells = _keep_wanted(counted, keys, wanted)
+
+    is_crowded = True
+    while is_crowded:
+        cells = settle(cells)
+        # Columns with few distinct values are usually done after the first pass and are not read again.
+        largest = _largest_open_cells(cells)
+        if largest:
+            cells = _narrow(_values(rows, [name for name in columns if name in largest], by), cells, keys, wanted)
+        is_crowded = any(size > MAX_SORTED_ROWS for size in largest.values())
+    quantiles = [_interpolate(probability).alias(name) for name, probability in probabilities.items()]
+    return cells.groupBy(*keys, "value_count").agg(*quantiles)
 
 
 def exact_quantile(rows: DataFrame, column: str, probability: float) -> float | None:
@@ -68,6 +63,21 @@ def approx_quantile(rows: DataFrame, column: str, probability: float, accuracy:
     return values.agg(F.percentile_approx("value", probability, accuracy)).first()[0]
 
 
+def _values(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Every value with its `_magnitude`, which rises with the value and names its first-pass cell."""
+    value = F.col("value")
+    magnitude = F.signum(value) * F.rint((F.log(F.abs(value)) - _LOG_OF_SMALLEST_DOUBLE) * CELLS_PER_LOG_UNIT)
+    present = stack_columns(rows, columns, "double", by).where(value.isNotNull())
+    return present.withColumn("_magnitude", F.coalesce(magnitude, F.lit(0.0)))
+
+
+def _largest_open_cells(cells: DataFrame) -> dict[str, int]:
+    """For each column with a cell of several values: the number of rows in its largest such cell."""
+    open_cells = cells.where(F.col("_low") < F.col("_high")).select("column_name", "_rows")
+    sizes = open_cells if cells.isLocal() else open_cells.groupBy("column_name").max("_rows")
+    return dict(sorted(sizes.collect()))
+
+
 def _count_cells(values: DataFrame, cell: Sequence[str | Column]) -> DataFrame:
     return values.groupBy(*cell).agg(
         F.count("*").alias("_rows"), F.min("value").alias("_low"), F.max("value").alias("_high")

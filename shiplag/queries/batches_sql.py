@@ -26,7 +26,8 @@ def _duplicate_ratio(columns: Sequence[str]) -> str:
 
 def _high_missing(columns: Sequence[str], unless: str = "false") -> str:
     shares = each("{'share': -(count(*) - count(@)) / greatest(count(*), 1), 'no': #, 'name': '@'}", columns)
-    return f"coalesce(array_to_string([c.name FOR c IN list_sort([{shares}]) IF -c.share > 0.35 AND NOT {unless}], ','), '')"
+    names = f"[c.name FOR c IN list_sort([{shares}]) IF -c.share > 0.35 AND NOT {unless}]"
+    return f"coalesce(array_to_string({names}, ','), '')"
 
 
 def _quality_report(table: str, dropped: str) -> str:

@@ -88,7 +88,8 @@ boxed AS (
 BOX_STATS = f"""
 WITH {_BOXED}
 SELECT column_name, is_long_delivery, count(*) AS value_count, q25, q50, q75,
-    least(min(v) FILTER (side IS NULL), q25) AS whisker_low, greatest(max(v) FILTER (side IS NULL), q75) AS whisker_high,
+    least(min(v) FILTER (side IS NULL), q25) AS whisker_low,
+    greatest(max(v) FILTER (side IS NULL), q75) AS whisker_high,
     count(side) AS outlier_count
 FROM boxed GROUP BY column_name, is_long_delivery, q25, q50, q75
 """

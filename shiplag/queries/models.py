@@ -11,13 +11,14 @@ from shiplag.ml.scoring import best_model, with_predictions
 from shiplag.operators import mart
 from shiplag.operators.merging import keep_latest
 from shiplag.operators.ordering import ROW_IDX, expanding_folds, time_index, with_fold_roles
+from shiplag.operators.quantiles import exact_quantile
 from shiplag.plans.intake import audit_history, run_intake
 from shiplag.plans.update import run_update
 from shiplag.plans.versions import Winner, refit, register_version, version_history
 from shiplag.plans.workspace import Workspace
 from shiplag.queries.batches import clean_batch, newest_batch
 from shiplag.runtime import checkpoint, scratch_folder
-from shiplag.schemas import BATCH_NO, DELIVERY_TIME, LABEL, ORDER_ID, PURCHASE_TIME, ROW_ID
+from shiplag.schemas import BATCH_NO, DELIVERY_TIME, DURATION, LABEL, ORDER_ID, PURCHASE_TIME, ROW_ID
 from shiplag.sources.tables import load_exports, load_table
 
 # The models that are trained where no search chooses one.
@@ -137,10 +138,12 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_open_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions for the undelivered orders, by a regression trained on the delivered ones."""
     exports = load_exports(spark, data_dir)
-    delivered = mart.order_mart(exports)
-    with training.training_set(checkpoint(delivered.select(*FeatureColumns.of(delivered).names, LABEL))) as rows:
+    orders = checkpoint(mart.assemble_orders(exports.shop_orders, exports, keep=[DELIVERY_TIME]))
+    delivered = mart.valid_deliveries(orders)
+    threshold = exact_quantile(delivered, DURATION, mart.LONG_DELIVERY_QUANTILE)
+    with training.training_set(mart.label_above(delivered, threshold)) as rows:
         model = training.fit_regression(rows, STANDARD_REGRESSION)
-    open_orders = mart.assemble_orders(exports.shop_orders.where(F.col(DELIVERY_TIME).isNull()), exports)
+    open_orders = orders.where(F.col(DELIVERY_TIME).isNull())
     return with_predictions(open_orders, {"predict": model}).select(ORDER_ID, "order_status", "predict")
 
 

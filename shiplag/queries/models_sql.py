@@ -81,7 +81,7 @@ features AS (
 filled AS (
     SELECT request_id, column_name, coalesce(number, fill_number) AS number, coalesce(word, fill_text) AS word,
         encoded_width
-    FROM {_cells("requests", "request_id")} JOIN fills USING (column_name)
+    FROM {_cells("requests", "request_id")} JOIN fills USING (column_name) WHERE encoded_width > 0
 )
 """
 

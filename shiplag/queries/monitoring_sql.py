@@ -50,8 +50,8 @@ STAGE_DURATIONS = f"""
 WITH {LOG_RECORDS}
 SELECT stage, count(*) AS record_count, avg(s) AS mean_seconds, min(s) AS min_seconds, median(s) AS median_seconds,
     max(s) AS max_seconds
-FROM (SELECT j ->> 'stage' AS stage, (j ->> 'duration_seconds')::DOUBLE AS s FROM records WHERE log_name = 'performance')
-WHERE stage IS NOT NULL AND s IS NOT NULL GROUP BY stage
+FROM (SELECT log_name, j ->> 'stage' AS stage, (j ->> 'duration_seconds')::DOUBLE AS s FROM records)
+WHERE log_name = 'performance' AND stage IS NOT NULL AND s IS NOT NULL GROUP BY stage
 """
 
 MODEL_DRIFT = """

@@ -11,7 +11,7 @@ from shiplag.operators.profiling import already_distinct, batch_profile
 from shiplag.operators.quality import quality_report
 from shiplag.operators.quantiles import approx_quantile, exact_quantile
 from shiplag.plans.prepare import MANIFEST, cut_into_batches, write_manifest
-from shiplag.runtime import scratch_folder
+from shiplag.runtime import checkpoint, scratch_folder
 from shiplag.schemas import BATCH_NO, CATEGORY, DELIVERY_TIME, DURATION, LABEL, ORDER_ID, PURCHASE_TIME
 from shiplag.settings import Settings
 from shiplag.sources.tables import load_exports, load_table
@@ -110,7 +110,7 @@ def assign_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order table cut into batches, each with its time range, quality verdict and target drift."""
-    feed = cut_into_batches(mart.order_mart(load_exports(spark, data_dir)), Settings.batch_size)
+    feed = cut_into_batches(checkpoint(mart.order_mart(load_exports(spark, data_dir))), Settings.batch_size)
     # The table has one row per order, so no row repeats or replaces another.
     records = already_distinct(feed)
     sizes = batch_profile(records, [BATCH_NO]).select(BATCH_NO, "row_count", "time_min", "time_max")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shiplag.functions.columns import named, nan_to_null
+from shiplag.functions.columns import constant_array, named, nan_to_null
 from shiplag.functions.temporal import parse_timestamp
 from shiplag.schemas import BOOLEAN, DOUBLE, LONG, TEXT, TIME
 from shiplag.sources import files
@@ -33,38 +33,46 @@ MISSING_MARKERS = (
     "-1.#QNAN",
 )
 
+_DECIMAL_NUMBER = r"^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*$"
+
 
 def read_csv(
     spark: SparkSession,
     path: str,
     schema: T.StructType | None = None,
     time_columns: Collection[str] = (),
-    missing: Collection[str] = MISSING_MARKERS,
+    markers: bool = True,
     multiline: bool = True,
 ) -> DataFrame:
     """Read a CSV file, or a folder of files with the same header, into typed columns.
 
     The header decides which columns there are and in what order. `schema` and `time_columns` only
     give types by name, and may name columns that the file lacks. Other columns stay text, or get an
-    inferred type if there is no `schema`. Empty fields, `missing` markers and invalid times become
-    null. A malformed number, or a file with another header, is an error.
+    inferred type if there is no `schema`. Empty fields, invalid times and, unless `markers` is off,
+    the `MISSING_MARKERS` become null. A malformed number, or a file with another header, is an error.
 
     A file that may have line breaks inside its fields cannot be split between tasks. Pass
     `multiline=False` for a very large file that has none.
     """
     files.require(spark, path, "CSV input")
     fields = spark.read.csv(path, header=True, escape='"', multiLine=multiline, enforceSchema=False)
-    text = fields.withColumns({name: F.when(~named(name).isin("", *missing), named(name)) for name in fields.columns})
+    missing = constant_array(["", *MISSING_MARKERS] if markers else [""], "string")
     if schema is None:
-        types = _infer_types(text, [name for name in text.columns if name not in time_columns])
+        types = _infer_types(fields, [name for name in fields.columns if name not in time_columns], missing)
     else:
         types = {field.name: field.dataType for field in schema}
     types |= dict.fromkeys(time_columns, TIME)
-    return nan_to_null(text.withColumns({name: _convert(name, types.get(name, TEXT)) for name in text.columns}))
+    converted = {name: _convert(name, types.get(name, TEXT), missing) for name in fields.columns}
+    return nan_to_null(fields.withColumns(converted))
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Export to a folder of CSV files, replacing an earlier export. Null, NaN and empty text become empty fields."""
+    """Export to a folder of CSV files. Null, NaN and empty text become empty fields.
+
+    An earlier export is replaced. Anything else at `path` is left alone, and the export is refused.
+    """
+    if not files.holds_only_spark_output(rows.sparkSession, path):
+        raise FileExistsError(f"{path} is not an earlier export, so it is not replaced.")
     nan_to_null(rows).write.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(
         path,
         mode="overwrite",
@@ -78,40 +86,37 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 def read_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read back what `write_csv` wrote. Only empty fields are missing there; text such as 'NA' stays text."""
-    return read_csv(spark, path, schema, missing=())
+    return read_csv(spark, path, schema, markers=False)
 
 
-def _convert(name: str, data_type: T.DataType) -> Column:
+def _present(name: str, missing: Column) -> Column:
     text = named(name)
+    return F.when(~F.array_contains(missing, text), text)
+
+
+def _convert(name: str, data_type: T.DataType, missing: Column) -> Column:
+    if data_type == TIME:
+        return parse_timestamp(named(name))
+    text = _present(name, missing)
     if data_type == TEXT:
         return text
-    if data_type == TIME:
-        return parse_timestamp(text)
-    attempts = [text.try_cast(data_type)]
+    # Nearly every field passes the plain cast, so only the others are compared with the markers.
+    attempts = [named(name).try_cast(data_type)]
     if isinstance(data_type, T.IntegralType):
         # Tools without nullable integers write a count as "3.0".
         attempts.append(F.regexp_replace(text, r"(?<=\d)\.0*\s*$", "").try_cast(data_type))
     complaint = F.concat(F.lit(f"Column {name} must be {data_type.simpleString()}, but holds: "), text)
-    return F.when(text.isNotNull(), F.coalesce(*attempts, F.raise_error(complaint)))
-
+    return F.coalesce(*attempts, F.when(text.isNotNull(), F.raise_error(complaint)))
 
-def _infer_types(text: DataFrame, columns: Sequence[str]) -> dict[str, T.DataType]:
-    """The narrowest type that fits all values of each column. Spark's inference knows only one missing marker."""
 
-    def narrowest(name: str) -> Column:
-        value = named(name)
-        return F.max(
-            F.when(value.try_cast(LONG).isNotNull(), 0)
-            .when(value.rlike(r"^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*$"), 1)
-            .when(value.isNotNull(), 2)
-        )
+def _infer_types(fields: DataFrame, columns: Sequence[str], missing: Column) -> dict[str, T.DataType]:
+    """The first type that fits all values of each column. Spark's inference knows only one missing marker."""
+    choices = [BOOLEAN, LONG, DOUBLE, TEXT]
 
-    def is_boolean(name: str) -> Column:
-        return F.bool_and(F.lower(named(name)).isin("true", "false"))
+    def fits(name: str) -> Column:
+        text = _present(name, missing)
+        tests = [F.lower(text).isin("true", "false"), text.try_cast(LONG).isNotNull(), text.rlike(_DECIMAL_NUMBER)]
+        return F.array(*[F.bool_and(F.when(text.isNotNull(), test)) for test in tests], F.lit(True))
 
-    levels, booleans = text.groupBy().agg(F.array(*map(narrowest, columns)), F.array(*map(is_boolean, columns))).first()
-    by_level = {0: LONG, 1: DOUBLE}
-    return {
-        name: BOOLEAN if boolean else by_level.get(level, TEXT)
-        for name, level, boolean in zip(columns, levels, booleans)
-    }
+    (verdicts,) = fields.groupBy().agg(F.array(*map(fits, columns))).first()
+    return {name: choices[verdict.index(True)] for name, verdict in zip(columns, verdicts)}

@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 
 from shiplag.runtime import scratch_folder
 
+_SPARK_OUTPUT = ("part-", "_SUCCESS", "_temporary")
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -29,6 +31,13 @@ def require(spark: SparkSession, path: str, what: str) -> None:
         raise FileNotFoundError(f"No {what} at {path}")
 
 
+def holds_only_spark_output(spark: SparkSession, path: str) -> bool:
+    """Whether the path is unused, or a folder with nothing but a Spark writer's part files and markers."""
+    file_system, location = _locate(spark, path)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return all(entry.getPath().getName().lstrip(".").startswith(_SPARK_OUTPUT) for entry in entries)
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The number of bytes in a file or folder."""
     file_system, location = _locate(spark, path)

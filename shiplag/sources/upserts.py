@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiplag.functions.columns import nan_to_null
-from shiplag.operators.merging import append_by_name, keep_latest
+from shiplag.operators.merging import append_by_name, keep_latest, upsert
 from shiplag.schemas import ARRIVAL, ORDER_ID
 from shiplag.sources import files
 
@@ -41,20 +41,19 @@ class UpsertTable:
         folders = self._folders(step)
         if not folders:
             return None
-        stored = self._stack(folders)
+        parts = [self.spark.read.parquet(folder) for folder in folders]
         if columns is not None:
-            stored = stored.select(*[name for name in stored.columns if name in {*columns, *self.keys, *self.arrival}])
-        return stored if len(folders) == 1 else keep_latest(stored, self.keys, self.arrival)
+            parts = [part.drop(*set(part.columns) - {*columns, *self.keys, *self.arrival}) for part in parts]
+        return self._combine(*parts)
 
     def merge(self, rows: DataFrame, step: int, rewrite: bool = False) -> None:
         """Upsert `rows`, aligning columns by name. With `rewrite`, the result is stored as a new snapshot."""
         if self.has_step(step):
             return
         folders = self._folders(step)
-        merged, kind = nan_to_null(rows), "changes" if folders else "snapshot"
-        if folders and (rewrite or self._is_due_for_snapshot(folders)):
-            merged, kind = append_by_name(self._stack(folders), merged), "snapshot"
-        merged = keep_latest(merged, self.keys, self.arrival)
+        merged, kind = keep_latest(nan_to_null(rows), self.keys, self.arrival), "changes"
+        if not folders or rewrite or self._is_due_for_snapshot(folders):
+            merged, kind = self._combine(*map(self.spark.read.parquet, folders), merged), "snapshot"
         order = [F.asc_nulls_last(name) for name in self.sort_by if name in merged.columns]
         if order:
             merged = merged.orderBy(*order)
@@ -76,8 +75,8 @@ class UpsertTable:
                 folders = [found["folder"]] if found["kind"] == "snapshot" else [*folders, found["folder"]]
         return folders
 
-    def _stack(self, folders: Sequence[str]) -> DataFrame:
-        return append_by_name(*[self.spark.read.parquet(folder) for folder in folders])
+    def _combine(self, snapshot: DataFrame, *changes: DataFrame) -> DataFrame:
+        return upsert(snapshot, append_by_name(*changes), self.keys, self.arrival) if changes else snapshot
 
     def _is_due_for_snapshot(self, folders: Sequence[str]) -> bool:
         snapshot, *changes = [files.size(self.spark, folder) for folder in folders]

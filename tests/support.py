@@ -4,7 +4,6 @@ import math
 import os
 from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta
-from functools import cache
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +17,6 @@ def data_dir(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
-@cache
 def database(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view on each table of the folder."""
     connection = duckdb.connect()

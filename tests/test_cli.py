@@ -65,7 +65,8 @@ def test_the_jobs_run_one_after_another(spark, run, inputs, tmp_path, capsys):
 
     summary = spark.read.parquet(f"{tmp_path}/reports/summary/{SUMMARY}").first()
     assert (summary["deployment"], summary["quality_records"], summary["version_count"]) == ("shop", 2, 1)
-    assert read_csv(spark, f"{tmp_path}/accumulated.csv").count() == read_csv(spark, f"{tmp_path}/order_table.csv").count()
+    exported = read_csv(spark, f"{tmp_path}/accumulated.csv")
+    assert exported.count() == read_csv(spark, f"{tmp_path}/order_table.csv").count()
 
 
 def test_the_lifecycle_scores_with_the_best_version_that_it_trained(spark, run, inputs, tmp_path):

@@ -69,7 +69,8 @@ def test_a_column_without_values_has_no_width(training):
     rows = training.where("row_id < 6").withColumn("fold_no", F.lit(0))
     described = describe_fills(rows, FeatureColumns.of(training), ["fold_no"]).drop("fold_no")
     assert_same_rows(
-        described, [("amount", 1.5, None, 1), ("none", None, None, 0), ("state", None, "b", 3), ("blank", None, None, 0)]
+        described,
+        [("amount", 1.5, None, 1), ("none", None, None, 0), ("state", None, "b", 3), ("blank", None, None, 0)],
     )
 
 

@@ -2,8 +2,9 @@ import json
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from shiplag.operators import mart
+from shiplag.operators import dimensions, mart
 from shiplag.operators.modes import group_mode
 from shiplag.plans.prepare import MANIFEST, ORDER_TABLE, publish_order_table
 from shiplag.schemas import ORDER_RECORD
@@ -75,7 +76,8 @@ def test_the_order_table_is_published_in_time_order_with_its_manifest(spark, exp
             ("slow", None, None, None, None, 1, 1, 2, 0, 0, 4.0, 1),
         ],
     )
-    lines = [line for part in sorted((tmp_path / ORDER_TABLE).glob("*.csv")) for line in part.read_text().split("\n")[1:-1]]
+    parts = sorted((tmp_path / ORDER_TABLE).glob("*.csv"))
+    lines = [line for part in parts for line in part.read_text().splitlines()[1:]]
     assert [line.partition(",")[0] for line in lines] == ["tied", "free", "bare", "slow"]
     assert json.loads((tmp_path / MANIFEST).read_text()) == {
         "target_column": "is_long_delivery",
@@ -98,3 +100,16 @@ def test_a_duration_at_a_fixed_threshold_is_not_long(spark, export_dir):
 def test_mode_ties_go_to_the_smallest_and_nulls_never_win(spark):
     rows = table(spark, "g int, x string", [(1, "b"), (1, "a"), (1, None), (1, None), (2, None), (3, "é"), (3, "z")])
     assert_same_rows(group_mode(rows, "x", ["g"]), [(1, "a", 1, 4), (2, None, 0, 1), (3, "z", 1, 2)])
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_a_hot_key_is_spread_when_its_dimension_is_too_large_to_broadcast(spark, monkeypatch, session_setting):
+    monkeypatch.setattr(dimensions, "MAX_BROADCAST_BYTES", 0)
+    session_setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    facts = spark.range(0, 9000, 1, 8).selectExpr("case when id % 2 = 0 then 7 when id % 3 > 0 then id end as key")
+    names = spark.range(5000).selectExpr("id as key", "concat('name ', id) as name")
+
+    joined = dimensions.join_dimensions(facts, {"key": names})
+    assert_same_rows(joined, facts.join(names, "key", "left"))
+    placed = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert len({row["task"] for row in placed if row["key"] == 7}) > 2

@@ -60,7 +60,8 @@ def test_an_older_record_never_stands_in_for_the_latest(spark):
     )
     shifts = monitoring.latest_feature_drift(lines)
     assert_same_rows(shifts, [("b", "price_sum", "old", 1.0, None, None), ("b", "x", "old", None, None, None)])
-    assert_same_rows(monitoring.log_status(lines), [("a", "drift", 2, 2, None, None), ("b", "drift", 1, 3, "old", None)])
+    status = monitoring.log_status(lines)
+    assert_same_rows(status, [("a", "drift", 2, 2, None, None), ("b", "drift", 1, 3, "old", None)])
 
 
 @pytest.mark.usefixtures("many_partitions")
