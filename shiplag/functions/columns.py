@@ -1,4 +1,8 @@
-"""Column roles, missing values and small expression builders."""
+"""Column roles, missing values and small expression builders.
+
+Expressions that are repeated for every column of a wide table are written as SQL text, here and
+elsewhere. Each Column method is a round trip to the JVM, and a model search builds thousands of them.
+"""
 
 import json
 from collections.abc import Iterable, Sequence
@@ -13,9 +17,14 @@ from shiplag.schemas import ARRIVAL
 COPIES = "_copies"
 
 
+def quoted(name: str) -> str:
+    """A column name for use in SQL text, even if it holds dots or backticks as outside headers may."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(name: str) -> Column:
-    """The column with exactly this name, even if it holds dots or backticks as outside headers may."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column with exactly this name."""
+    return F.col(quoted(name))
 
 
 def record_columns(rows: DataFrame, by: Sequence[str] = (), of_type: type = T.DataType) -> list[str]:
@@ -39,7 +48,7 @@ def without_nan(number: Column) -> Column:
 def nan_to_null(rows: DataFrame) -> DataFrame:
     """Turn NaN into null. Both mean "missing" here, but Spark would treat NaN as the largest number."""
     floating = [field.name for field in rows.schema if isinstance(field.dataType, (T.DoubleType, T.FloatType))]
-    return rows.withColumns({name: without_nan(named(name)) for name in floating})
+    return rows.withColumns({name: F.expr(f"nanvl({quoted(name)}, NULL)") for name in floating})
 
 
 def stack_columns(rows: DataFrame, columns: Sequence[str], data_type: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -50,9 +59,9 @@ def stack_columns(rows: DataFrame, columns: Sequence[str], data_type: str, keep:
             *keep, nothing.cast("string").alias("column_name"), nothing.cast(data_type).alias("value")
         ).limit(0)
     kept = {f"_kept_{position}": name for position, name in enumerate(keep)}
-    typed = nan_to_null(rows).select(
-        *[named(name).alias(alias) for alias, name in kept.items()],
-        *[named(name).cast(data_type).alias(name) for name in columns],
+    typed = nan_to_null(rows).selectExpr(
+        *[f"{quoted(name)} AS {alias}" for alias, name in kept.items()],
+        *[f"CAST({name} AS {data_type}) AS {name}" for name in map(quoted, columns)],
     )
     return typed.unpivot(list(kept), None, "column_name", "value").withColumnsRenamed(kept)
 
@@ -63,7 +72,7 @@ def share(part: Column, whole: Column) -> Column:
 
 
 def constant_array(values: Iterable, element_type: str) -> Column:
-    """An array literal. It travels as one JSON string, which is far quicker than a call per element."""
+    """An array literal of any length, sent as one JSON string that Spark folds into a constant."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 

@@ -11,14 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shiplag.functions.columns import (
-    constant_array,
-    named,
-    numeric_columns,
-    stack_columns,
-    text_columns,
-    without_nan,
-)
+from shiplag.functions.columns import constant_array, numeric_columns, quoted, stack_columns, text_columns
 from shiplag.operators.lookup import join_groups, join_lookup, settle
 from shiplag.operators.merging import append_by_name
 from shiplag.operators.modes import most_frequent
@@ -100,8 +93,9 @@ def fills_by_column(fills: Sequence[Mapping]) -> Fills:
 
 def filled(name: str, fill: float | str) -> Column:
     """The column with its missing values replaced; numbers become doubles."""
-    present = named(name).cast("string") if isinstance(fill, str) else without_nan(named(name).cast("double"))
-    return F.coalesce(present, F.lit(fill))
+    if isinstance(fill, str):
+        return F.ifnull(F.expr(f"string({quoted(name)})"), F.lit(fill))
+    return F.expr(f"ifnull(nanvl(double({quoted(name)}), NULL), double('{fill!r}'))")
 
 
 def impute(rows: DataFrame, training: DataFrame, columns: FeatureColumns) -> DataFrame:

@@ -12,6 +12,7 @@ from shiplag.functions.columns import (
     named,
     nan_to_null,
     numeric_columns,
+    quoted,
     record_columns,
     share,
     stack_columns,
@@ -53,7 +54,8 @@ def count_rows(condition: Column | None = None) -> Column:
 
 def null_counts(columns: Sequence[str]) -> Column:
     """Aggregate over distinct records: an array with each column's number of null rows."""
-    return F.array(*[count_rows(named(name).isNull()) for name in columns])
+    counts = [f"coalesce(sum(if({quoted(name)} IS NULL, {COPIES}, 0)), 0)" for name in columns]
+    return F.expr(f"array({', '.join(counts)})")
 
 
 def duplicate_share() -> Column:

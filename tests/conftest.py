@@ -5,7 +5,8 @@ from shiplag.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8"})
+    small = {"spark.sql.shuffle.partitions": "8", "spark.sql.ui.retainedExecutions": "200"}
+    session = build_session("local[*]", small)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -14,6 +14,7 @@ from shiplag.queries import (
     orders,
     orders_sql,
 )
+from tests.awkward_tables import write_awkward_tables
 from tests.support import assert_matches_sql, data_dir
 
 MODULES = [
@@ -35,3 +36,13 @@ CASES = [
 def test_query_matches_its_sql(spark, query, sql):
     folder = data_dir("sf0.01")
     assert_matches_sql(query(spark, folder), sql, folder)
+
+
+@pytest.fixture(scope="module")
+def awkward_tables(tmp_path_factory):
+    return write_awkward_tables(data_dir("sf0.001"), tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.mark.parametrize(("query", "sql"), CASES)
+def test_query_matches_its_sql_on_awkward_tables(spark, awkward_tables, query, sql):
+    assert_matches_sql(query(spark, awkward_tables), sql, awkward_tables)
