@@ -13,7 +13,7 @@ from shiplag.plans.score import predictions_path, run_scoring
 from shiplag.plans.update import run_update
 from shiplag.plans.versions import version_history
 from shiplag.plans.workspace import Workspace
-from shiplag.schemas import BATCH_NO, PURCHASE_TIME, SHOP_EXPORTS
+from shiplag.schemas import BATCH_NO, SHOP_EXPORTS
 from shiplag.session import build_session
 from shiplag.settings import Settings, load_settings
 from shiplag.sources.csv import write_csv
@@ -86,7 +86,7 @@ def _export(workspace: Workspace, arguments: argparse.Namespace) -> None:
     accumulated, path = workspace.accumulated.read(workspace.committed_batch()), workspace.path("accumulated.csv")
     if accumulated is None:
         raise FileNotFoundError(f"No batch has been taken in at {workspace.root}")
-    write_csv(accumulated.orderBy(F.asc_nulls_last(PURCHASE_TIME)), path)
+    write_csv(accumulated.orderBy(F.asc_nulls_last(workspace.settings.quality.time_column)), path)
     print(path)
 
 

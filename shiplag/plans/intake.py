@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from shiplag.operators.cleaning import Cleaning
 from shiplag.operators.drift import DRIFT_COLUMNS, DriftHistory
 from shiplag.operators.lookup import settle
-from shiplag.operators.merging import append_by_name, keep_latest
+from shiplag.operators.merging import append_by_name, keep_latest, upsert
 from shiplag.operators.monitoring import RECORD_FIELDS
 from shiplag.operators.profiling import batch_profile, categorical_cardinality, class_distribution, numeric_summary
 from shiplag.operators.quality import column_checks, quality_report
-from shiplag.plans.workspace import Workspace
+from shiplag.plans.workspace import BEFORE_FIRST_BATCH, Workspace
 from shiplag.runtime import run_concurrently
-from shiplag.schemas import ARRIVAL, BATCH_NO, BOOLEAN, DOUBLE, INT, LABEL, LONG, TEXT, struct_of
+from shiplag.schemas import ARRIVAL, BATCH_NO, BOOLEAN, DOUBLE, INT, LONG, TEXT, struct_of
 from shiplag.sources.logs import as_log_lines
 from shiplag.sources.tables import read_batches, write_batches
 
@@ -58,7 +58,7 @@ class Intake:
     def accumulated_after(self, batch_no: int) -> DataFrame:
         """The accumulated table as it stood once this batch was merged."""
         arrived = self.cleaned.where(F.col(BATCH_NO) <= batch_no)
-        return keep_latest(arrived if self.earlier is None else append_by_name(self.earlier, arrived))
+        return keep_latest(arrived) if self.earlier is None else upsert(self.earlier, arrived)
 
 
 def run_intake(
@@ -80,6 +80,8 @@ def run_intake(
         workspace.commit(last_batch)
         return last_batch
 
+    _reject_skipped_batches(workspace, feed)
+
     # A run that stopped after its merge is first finished with the same batches, so that none is merged twice.
     merged = workspace.accumulated.last_step()
     resumed = take_up_to(merged) if merged and merged > workspace.committed_batch() else None
@@ -126,6 +128,17 @@ def _take_in(workspace: Workspace, feed: DataFrame, last_batch: int) -> Intake:
     return Intake(last_batch, cleaned, workspace.accumulated.read(committed))
 
 
+def _reject_skipped_batches(workspace: Workspace, feed: DataFrame) -> None:
+    """Fail on a batch that turned up after a higher one was committed, rather than leave it out unnoticed."""
+    committed = workspace.committed_batch()
+    if committed == BEFORE_FIRST_BATCH:
+        return
+    old_batches = feed.select(BATCH_NO).where(F.col(BATCH_NO) <= committed).distinct()
+    skipped = old_batches.join(audit_history(workspace), BATCH_NO, "left_anti").first()
+    if skipped is not None:
+        raise ValueError(f"Batch {skipped[BATCH_NO]} arrived after batch {committed}; give it a higher number.")
+
+
 def reject_late_rows(workspace: Workspace, arrivals: DataFrame) -> None:
     """Fail if rows at or below the committed batch are not merely replays: the intake would skip them."""
     old = arrivals.select(*ARRIVAL).where(F.col(BATCH_NO) <= workspace.committed_batch())
@@ -191,8 +204,7 @@ def audit_history(workspace: Workspace) -> DataFrame:
 def drift_history(workspace: Workspace) -> DataFrame:
     """Per batch taken in and watched column, the label included: both means and the shift."""
     records = workspace.log_records("drift", _DRIFT_RECORD)
-    target = records.select(
-        BATCH_NO, F.lit(LABEL), "current_target_ratio", "reference_target_ratio", "target_ratio_change"
-    )
+    label = F.lit(workspace.settings.quality.target_column)
+    target = records.select(BATCH_NO, label, "current_target_ratio", "reference_target_ratio", "target_ratio_change")
     features = records.select(BATCH_NO, F.explode("feature_mean_shift")).select(BATCH_NO, "key", "value.*")
     return target.union(features).toDF(BATCH_NO, "column_name", "current_mean", "reference_mean", "shift")

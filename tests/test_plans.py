@@ -15,16 +15,24 @@ def plan_of(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-def executed_plans(spark, action) -> list[str]:
-    """The plans of all the SQL jobs that `action` runs, its eager steps included."""
-    listeners, store = spark._jsc.sc().listenerBus(), spark._jsparkSession.sharedState().statusStore()
-    spark.range(1).collect()
-    listeners.waitUntilEmpty()
-    last_before = store.executionsList().last().executionId()
-    action()
-    listeners.waitUntilEmpty()
-    new_ids = range(last_before + 1, store.executionsList().last().executionId() + 1)
-    return [store.execution(number).get().physicalPlanDescription() for number in new_ids]
+@pytest.fixture
+def executed_plans(spark, monkeypatch, session_setting):
+    """Gathers the plan of every DataFrame that is collected, checkpointed or written during the test."""
+    session_setting("spark.sql.maxMetadataStringLength", "10000")
+    session_setting("spark.sql.debug.maxToStringFields", "10000")
+    plans, frame_class = [], type(spark.range(0))
+
+    def recording(action):
+        def record_and_run(frame):
+            plans.append(plan_of(frame))
+            return action(frame)
+
+        return record_and_run
+
+    monkeypatch.setattr(frame_class, "collect", recording(frame_class.collect))
+    monkeypatch.setattr(frame_class, "checkpoint", recording(frame_class.checkpoint))
+    monkeypatch.setattr(frame_class, "write", property(recording(frame_class.write.fget)))
+    return plans
 
 
 @pytest.mark.parametrize(
@@ -42,17 +50,17 @@ def executed_plans(spark, action) -> list[str]:
         monitoring.monitoring_summary,
     ],
 )
-def test_no_step_uses_an_operator_that_cannot_scale(spark, query):
-    plans = executed_plans(spark, lambda: query(spark, data_dir("sf0.001")).collect())
-    assert plans
-    for plan in plans:
+def test_no_step_uses_an_operator_that_cannot_scale(spark, executed_plans, query):
+    query(spark, data_dir("sf0.001")).collect()
+    assert len(executed_plans) > 1
+    for plan in executed_plans:
         assert not re.search(r"CartesianProduct|NestedLoopJoin|EvalPython|\b(percentile|median)\(", plan)
         assert not re.search(r"windowspecdefinition\((\S+ (ASC|DESC)|specifiedwindowframe)", plan)
 
 
-def test_the_label_threshold_reads_only_the_two_times(spark):
-    plans = executed_plans(spark, lambda: orders.dataset_manifest(spark, data_dir("sf0.001")))
-    read = {schema for plan in plans for schema in re.findall(r"ReadSchema: struct<(.*)>", plan)}
+def test_the_label_threshold_reads_only_the_two_times(spark, executed_plans):
+    orders.dataset_manifest(spark, data_dir("sf0.001"))
+    read = {schema for plan in executed_plans for schema in re.findall(r"ReadSchema: struct<(.*)>", plan)}
     assert read == {"order_purchase_timestamp:timestamp_ntz,order_delivered_customer_date:timestamp_ntz"}
 
 

@@ -1,5 +1,7 @@
 """Every ready-made query against the SQL statement of the same name."""
 
+import inspect
+
 import pytest
 
 from shiplag.queries import (
@@ -25,10 +27,10 @@ MODULES = [
     (monitoring, monitoring_sql),
 ]
 CASES = [
-    pytest.param(getattr(queries, name.lower()), sql, id=name.lower())
+    pytest.param(query, getattr(statements, name.upper()), id=name)
     for queries, statements in MODULES
-    for name, sql in vars(statements).items()
-    if name.isupper() and not name.startswith("_") and callable(getattr(queries, name.lower(), None))
+    for name, query in inspect.getmembers(queries, inspect.isfunction)
+    if query.__module__ == queries.__name__ and hasattr(statements, name.upper())
 ]
 
 
