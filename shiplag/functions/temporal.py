@@ -8,6 +8,8 @@ from shiplag.functions.columns import named
 
 SECONDS_PER_DAY = 86400.0
 SATURDAY = 5
+# Spark's text formats keep only milliseconds unless told otherwise.
+EXACT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 _TIME_LAYOUT = r"\A(?!0000)\d{4}-\d\d-\d\d([ T]\d\d:[0-5]\d:[0-5]\d(\.\d{1,6})?)?\z"
 

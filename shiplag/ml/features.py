@@ -17,6 +17,7 @@ from shiplag.operators.merging import append_by_name
 from shiplag.operators.modes import most_frequent
 from shiplag.operators.ordering import with_group_position
 from shiplag.operators.quantiles import exact_quantiles
+from shiplag.runtime import checkpoint
 from shiplag.schemas import DOUBLE, DURATION, INT, LABEL, ORDER_ID, PURCHASE_TIME, TEXT, struct_of
 
 # Identifiers, the label, and columns that give the label away.
@@ -62,18 +63,23 @@ def category_counts(training: DataFrame, columns: Sequence[str], by: Sequence[st
     return values.groupBy(*by, "column_name", F.col("value").alias("category")).agg(F.count("*").alias("frequency"))
 
 
-def learn_fills(training: DataFrame, columns: FeatureColumns, by: Sequence[str] = ()) -> DataFrame:
-    """Per group and column with values: `fill_number` or `fill_text`, and its number of encoded features."""
-    text = (
-        category_counts(training, columns.text, by)
-        .groupBy(*by, "column_name")
-        .agg(
-            most_frequent(F.col("category"), F.col("frequency")).alias("fill_text"),
-            F.count("*").cast("int").alias("encoded_width"),
-        )
+def median_fills(training: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    return exact_quantiles(training, columns, {"fill_number": 0.5}, by).withColumn("encoded_width", F.lit(1))
+
+
+def learn_fills(
+    training: DataFrame, columns: FeatureColumns, by: Sequence[str] = (), counts: DataFrame | None = None
+) -> DataFrame:
+    """Per group and column with values: `fill_number` or `fill_text`, and its number of encoded features.
+
+    A caller that already has the `category_counts` can pass them to save a scan.
+    """
+    counts = category_counts(training, columns.text, by) if counts is None else counts
+    modes = counts.groupBy(*by, "column_name").agg(
+        most_frequent(F.col("category"), F.col("frequency")).alias("fill_text"),
+        F.count("*").cast("int").alias("encoded_width"),
     )
-    numbers = exact_quantiles(training, columns.numeric, {"fill_number": 0.5}, by).withColumn("encoded_width", F.lit(1))
-    return append_by_name(numbers, text).select(*by, *_FILLS.names)
+    return append_by_name(median_fills(training, columns.numeric, by), modes).select(*by, *_FILLS.names)
 
 
 def describe_fills(training: DataFrame, columns: FeatureColumns, by: Sequence[str]) -> DataFrame:
@@ -120,12 +126,13 @@ class FeatureSpace:
     def fit(cls, training: DataFrame, columns: FeatureColumns | None = None) -> "FeatureSpace":
         training = labelled(training)
         columns = columns or FeatureColumns.of(training)
-        fills = settle(learn_fills(training, columns))
+        counts = checkpoint(category_counts(training, columns.text))
+        fills = settle(learn_fills(training, columns, counts=counts))
         widths = {fill["column_name"]: fill["encoded_width"] for fill in fills.collect()}
         starts = [sum(widths.get(name, 0) for name in columns.names[:i]) for i in range(len(columns.names))]
         start = F.map_from_arrays(constant_array(columns.names, "string"), constant_array(starts, "int"))
 
-        indicators = with_group_position(category_counts(training, columns.text), ["column_name"], ["category"], "slot")
+        indicators = with_group_position(counts, ["column_name"], ["category"], "slot")
         features = append_by_name(fills.where(F.col("fill_number").isNotNull()), indicators).select(
             (start[F.col("column_name")] + F.coalesce("slot", F.lit(0))).cast("int").alias("feature_idx"),
             F.when(F.col("category").isNull(), F.format_string(NUMERIC_NAME, "column_name"))

@@ -1,7 +1,7 @@
 """Cleaning: remove repeats, drop mostly empty columns, then fill what is still missing."""
 
 from collections.abc import Sequence
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -83,18 +83,22 @@ class Cleaning:
             )
         )
 
-    @cached_property
-    def rows(self) -> DataFrame:
-        """The cleaned rows. Those that filling makes equal all stay."""
+    def rows(self, columns: Sequence[str] | None = None) -> DataFrame:
+        """The cleaned rows; those that filling makes equal all stay. Naming `columns` spares the other medians."""
+        unwanted = [] if columns is None else [name for name in self._columns if name not in columns]
+        records = self.records.drop(COPIES, *unwanted)
+        numeric, text = ([name for name in role if name not in unwanted] for role in (self._numeric, self._text))
         # Both the medians and the report are needed here, and neither depends on the other.
-        fill_numbers = partial(fill_median, self.records.drop(COPIES), self._numeric, self._by)
-        filled, _ = run_concurrently(self.records.sparkSession, [fill_numbers, lambda: self.report])
-        return self.drop_sparse_columns(fill_categorical(filled, self._text, self._rules.text_fill))
+        filled, _ = run_concurrently(
+            records.sparkSession, [lambda: fill_median(records, numeric, self._by), lambda: self.report]
+        )
+        return self.drop_sparse_columns(fill_categorical(filled, text, self._rules.text_fill))
 
     def drop_sparse_columns(self, rows: DataFrame) -> DataFrame:
         """Drop the columns that the report names. Groups share a schema, so there they become null instead."""
         if not self._by:
             return rows.drop(*self.report.first()["dropped_columns"])
-        blanked = {name: F.when(~F.array_contains("dropped_columns", name), named(name)) for name in self._optional}
+        optional = [name for name in self._optional if name in rows.columns]
+        blanked = {name: F.when(~F.array_contains("dropped_columns", name), named(name)) for name in optional}
         marked = join_lookup(rows, self.report.select(*self._by, "dropped_columns"), self._by)
         return marked.withColumns(blanked).drop("dropped_columns")

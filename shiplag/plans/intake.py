@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiplag.operators.cleaning import Cleaning
-from shiplag.operators.drift import DRIFT_COLUMNS, DriftHistory
+from shiplag.operators.drift import DRIFT_COLUMNS, compare_batches, feature_drift, target_drift
 from shiplag.operators.lookup import settle
 from shiplag.operators.merging import append_by_name, keep_latest, upsert
 from shiplag.operators.monitoring import RECORD_FIELDS
@@ -119,7 +119,7 @@ def _take_in(workspace: Workspace, feed: DataFrame, last_batch: int) -> Intake:
 
     def clean_and_merge() -> DataFrame:
         # Removing repeats scatters the batches over all tasks; regrouping them avoids a file per task and batch.
-        cleaned = store(cleaning.rows.hint("rebalance", BATCH_NO), "cleaned")
+        cleaned = store(cleaning.rows().hint("rebalance", BATCH_NO), "cleaned")
         log = partial(_log_batches, workspace, cleaning, cleaned, committed)
         run_concurrently(spark, [log, partial(workspace.accumulated.merge, cleaned, last_batch)])
         return cleaned
@@ -154,32 +154,45 @@ def reject_late_rows(workspace: Workspace, arrivals: DataFrame) -> None:
 def _log_batches(workspace: Workspace, cleaning: Cleaning, cleaned: DataFrame, committed: int) -> None:
     """Add each batch's records to the quality, drift and audit logs."""
     rules = workspace.settings.quality
-    earlier = workspace.accumulated.read(committed, [rules.target_column, *DRIFT_COLUMNS])
-    drift = DriftHistory(cleaned, earlier, target=rules.target_column)
-    before, after, target_drift = run_concurrently(
+    watched = [rules.target_column, *DRIFT_COLUMNS]
+    before, after, comparison = run_concurrently(
         workspace.spark,
         [
             lambda: settle(quality_report(cleaning.records, rules, _BATCH)),
             lambda: settle(quality_report(cleaned, rules, _BATCH, cleaning.report)),
-            drift.target_drift,
+            lambda: settle(compare_batches(cleaned, watched, workspace.accumulated.read(committed, watched))),
         ],
     )
-
-    def nested(report: DataFrame, name: str) -> DataFrame:
-        return report.select(BATCH_NO, F.struct(*report.drop(BATCH_NO).columns).alias(name))
-
     quality = (
-        nested(before, "quality_report")
-        .join(nested(cleaning.report, "cleaning_report"), BATCH_NO)
-        .join(nested(after, "post_clean_quality_report"), BATCH_NO)
+        _nested(before, "quality_report")
+        .join(_nested(cleaning.report, "cleaning_report"), BATCH_NO)
+        .join(_nested(after, "post_clean_quality_report"), BATCH_NO)
     )
+    logs = {
+        "data_quality": quality,
+        "drift": _drift_records(comparison, rules.target_column),
+        "stream": _audit_records(workspace, quality, comparison),
+    }
+    workspace.log(append_by_name(*[as_log_lines(records, name) for name, records in logs.items()]))
+
+
+def _nested(report: DataFrame, name: str) -> DataFrame:
+    return report.select(BATCH_NO, F.struct(*report.drop(BATCH_NO).columns).alias(name))
+
+
+def _drift_records(comparison: DataFrame, target: str) -> DataFrame:
     shift = F.struct("column_name", F.struct("current_mean", "reference_mean", "standardized_shift"))
-    shifts = drift.feature_drift().groupBy(BATCH_NO).agg(
-        F.map_from_entries(F.array_sort(F.collect_list(shift))).alias("feature_mean_shift")
-    )
-    audit = (
-        quality.join(target_drift, BATCH_NO, "left")
-        .join(drift.accumulated_sizes(), BATCH_NO, "left")
+    by_column = F.map_from_entries(F.array_sort(F.collect_list(shift)))
+    shifts = feature_drift(comparison).groupBy(BATCH_NO).agg(by_column.alias("feature_mean_shift"))
+    return target_drift(comparison, target).join(shifts, BATCH_NO, "left")
+
+
+def _audit_records(workspace: Workspace, quality: DataFrame, comparison: DataFrame) -> DataFrame:
+    target = workspace.settings.quality.target_column
+    sizes = comparison.where(F.col("column_name") == target).select(BATCH_NO, "accumulated_rows")
+    return (
+        quality.join(target_drift(comparison, target), BATCH_NO)
+        .join(sizes, BATCH_NO)
         .select(
             BATCH_NO,
             F.concat(F.lit(workspace.path("raw", f"{BATCH_NO}=")), BATCH_NO).alias("raw_batch_path"),
@@ -192,8 +205,6 @@ def _log_batches(workspace: Workspace, cleaning: Cleaning, cleaned: DataFrame, c
             "accumulated_rows",
         )
     )
-    logs = {"data_quality": quality, "drift": target_drift.join(shifts, BATCH_NO, "left"), "stream": audit}
-    workspace.log(append_by_name(*[as_log_lines(records, name) for name, records in logs.items()]))
 
 
 def audit_history(workspace: Workspace) -> DataFrame:

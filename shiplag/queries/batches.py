@@ -1,19 +1,20 @@
 """Profiling, checking, cleaning and accumulating the batches of the order feed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiplag.functions.columns import lists_as_text, nan_to_null, numeric_columns, text_columns
 from shiplag.functions.temporal import as_timestamp
-from shiplag.operators import cleaning, masking, merging, ordering, profiling, quality
-from shiplag.operators.drift import DriftHistory
+from shiplag.operators import cleaning, drift, masking, merging, ordering, profiling, quality
 from shiplag.plans.intake import audit_history, run_intake
 from shiplag.plans.workspace import Workspace
 from shiplag.runtime import scratch_folder
-from shiplag.schemas import BATCH_NO, ORDER_FEED, ORDER_ID, PURCHASE_TIME, ROW_ID
+from shiplag.schemas import BATCH_NO, LABEL, ORDER_FEED, ORDER_ID, PURCHASE_TIME, ROW_ID
 from shiplag.settings import QualityRules
 from shiplag.sources.csv import read_export, write_csv
-from shiplag.sources.tables import load_table, read_batches, write_batches
+from shiplag.sources.tables import load_table
 from shiplag.sources.upserts import UpsertTable
 
 BY_BATCH = (BATCH_NO,)
@@ -136,7 +137,7 @@ def fill_median(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every batch cleaned on its own."""
-    return cleaning.Cleaning(_feed(spark, data_dir), by=BY_BATCH).rows
+    return cleaning.Cleaning(_feed(spark, data_dir), by=BY_BATCH).rows()
 
 
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +148,7 @@ def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def post_clean_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batch's faults and verdict after cleaning."""
     cleaned = cleaning.Cleaning(_feed(spark, data_dir), by=BY_BATCH)
-    report = quality.quality_report(cleaned.rows, by=BY_BATCH, cleaning_report=cleaned.report)
+    report = quality.quality_report(cleaned.rows(), by=BY_BATCH, cleaning_report=cleaned.report)
     return lists_as_text(report.drop("missing_columns"))
 
 
@@ -184,14 +185,6 @@ def newest_batch(feed: DataFrame) -> int:
     return feed.agg(F.max(BATCH_NO)).first()[0] or 0
 
 
-def batch_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The batch store after all batches were stored and the newest was rerun without its repeats."""
-    feed, path = _feed(spark, data_dir), scratch_folder(spark, "batches")
-    write_batches(feed, path)
-    write_batches(cleaning.drop_duplicate_rows(feed.where(F.col(BATCH_NO) == newest_batch(feed)), BY_BATCH), path)
-    return read_batches(spark, path, ORDER_FEED)
-
-
 def upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored table of each order's last raw row: created from the older batches, then updated with the newest."""
     feed, table = _feed(spark, data_dir), UpsertTable(spark, scratch_folder(spark, "latest-orders"))
@@ -210,12 +203,16 @@ def accumulated_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def target_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cleaned batch's long-delivery rate against that of the orders accumulated before it."""
-    return DriftHistory(clean_batch(spark, data_dir), features=()).target_drift()
+    return drift.target_drift(_compare_cleaned(_feed(spark, data_dir), [LABEL]))
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cleaned batch's mean amounts against those of the orders accumulated before it."""
-    return DriftHistory(clean_batch(spark, data_dir)).feature_drift()
+    return drift.feature_drift(_compare_cleaned(_feed(spark, data_dir), drift.DRIFT_COLUMNS))
+
+
+def _compare_cleaned(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return drift.compare_batches(cleaning.Cleaning(feed, by=BY_BATCH).rows(columns), columns)
 
 
 def batch_intake(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -188,13 +188,6 @@ _EMPTY_AS_NULL = "nullif(@, '') AS @"
 
 CSV_SINK = f"WITH {FEED} SELECT * REPLACE ({each(_EMPTY_AS_NULL, TEXTS)}) FROM feed"
 
-BATCH_SINK = f"""
-WITH {CLEANING_STEPS}
-SELECT * FROM feed WHERE batch_no < (SELECT max(batch_no) FROM feed)
-UNION ALL
-SELECT * FROM records WHERE batch_no = (SELECT max(batch_no) FROM feed)
-"""
-
 UPSERT_LATEST = f"WITH {FEED} SELECT * FROM feed QUALIFY {_LAST_ARRIVAL}"
 
 ACCUMULATED_ORDERS = f"WITH {CLEANING_STEPS} SELECT * FROM cleaned QUALIFY {_LAST_ARRIVAL}"

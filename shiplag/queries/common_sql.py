@@ -56,6 +56,15 @@ def parsed_time(text: str) -> str:
         THEN try_cast({trimmed} AS TIMESTAMP) END"""
 
 
+def without_markers(*columns: str) -> str:
+    """The columns with null for the spellings of "no value" that CSV input may use."""
+    markers = """(
+        '', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'None', 'NaN', 'nan', '-NaN', '-nan', '<NA>',
+        '#NA', '#N/A', '#N/A N/A', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN'
+    )"""
+    return ", ".join(f"CASE WHEN {name} NOT IN {markers} THEN {name} END AS {name}" for name in columns)
+
+
 NO_NAN = "CASE WHEN NOT isnan(@) THEN @ END AS @"
 
 FEED = f"feed AS (SELECT * REPLACE ({each(NO_NAN, [*AMOUNTS, 'delivery_time_days'])}) FROM order_feed)"

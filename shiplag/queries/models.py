@@ -19,6 +19,7 @@ from shiplag.plans.workspace import Workspace
 from shiplag.queries.batches import clean_batch, newest_batch
 from shiplag.runtime import checkpoint, scratch_folder
 from shiplag.schemas import BATCH_NO, DELIVERY_TIME, DURATION, LABEL, ORDER_ID, PURCHASE_TIME, ROW_ID
+from shiplag.sources.csv import markers_to_null
 from shiplag.sources.tables import load_exports, load_table
 
 # The models that are trained where no search chooses one.
@@ -139,7 +140,7 @@ def score_open_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions for the undelivered orders, by a regression trained on the delivered ones."""
     exports = load_exports(spark, data_dir)
     orders = checkpoint(mart.assemble_orders(exports.shop_orders, exports, keep=[DELIVERY_TIME]))
-    delivered = mart.valid_deliveries(orders)
+    delivered = markers_to_null(mart.valid_deliveries(orders))
     threshold = exact_quantile(delivered, DURATION, mart.LONG_DELIVERY_QUANTILE)
     with training.training_set(mart.label_above(delivered, threshold)) as rows:
         model = training.fit_regression(rows, STANDARD_REGRESSION)

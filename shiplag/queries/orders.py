@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shiplag.functions import temporal
 from shiplag.functions.columns import lists_as_text
 from shiplag.operators import exploration, mart, modes, ordering
-from shiplag.operators.drift import DriftHistory
+from shiplag.operators.drift import compare_batches, target_drift
 from shiplag.operators.profiling import already_distinct, batch_profile
 from shiplag.operators.quality import quality_report
 from shiplag.operators.quantiles import approx_quantile, exact_quantile
@@ -97,9 +97,14 @@ def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return lists_as_text(manifest)
 
 
+def _order_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same table as the one published from CSV, in which text such as 'N/A' counts as missing."""
+    return mart.order_mart(load_exports(spark, data_dir, markers=True))
+
+
 def slowest_segments(spark: SparkSession, data_dir: str, min_orders: int = 100) -> DataFrame:
     """The customer states, seller states and categories with the highest share of long deliveries."""
-    return exploration.top_segments(mart.order_mart(load_exports(spark, data_dir)), min_rows=min_orders)
+    return exploration.top_segments(_order_table(spark, data_dir), min_rows=min_orders)
 
 
 def assign_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,10 +115,10 @@ def assign_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order table cut into batches, each with its time range, quality verdict and target drift."""
-    feed = cut_into_batches(checkpoint(mart.order_mart(load_exports(spark, data_dir))), Settings.batch_size)
+    feed = cut_into_batches(checkpoint(_order_table(spark, data_dir)), Settings.batch_size)
     # The table has one row per order, so no row repeats or replaces another.
     records = already_distinct(feed)
     sizes = batch_profile(records, [BATCH_NO]).select(BATCH_NO, "row_count", "time_min", "time_max")
     verdicts = quality_report(records, by=[BATCH_NO]).select(BATCH_NO, "is_acceptable")
-    drift = DriftHistory(feed, key=None, features=()).target_drift().drop("reference_rows")
+    drift = target_drift(compare_batches(feed, [LABEL], key=None)).drop("reference_rows")
     return sizes.join(verdicts, BATCH_NO).join(drift, BATCH_NO)

@@ -1,6 +1,6 @@
 """The results of `queries.orders`, stated in DuckDB SQL."""
 
-from shiplag.queries.common_sql import NO_NAN, RECORD, each, top_segments_of
+from shiplag.queries.common_sql import NO_NAN, RECORD, each, top_segments_of, without_markers
 
 _DAYS = "(epoch_us(order_delivered_customer_date) - epoch_us(order_purchase_timestamp)) / 86400e6"
 
@@ -78,7 +78,24 @@ SELECT order_id, delivery_time_days, quantile_cont(delivery_time_days, 0.75) OVE
 FROM ({VALID_DURATION_FILTER})
 """
 
-ORDER_MART = f"SELECT o.*, is_long_delivery FROM ({ASSEMBLE_ORDERS}) o JOIN ({QUANTILE_LABEL}) USING (order_id)"
+_TEXT_COLUMNS = {
+    "shop_orders": ["order_id", "customer_id", "order_status"],
+    "order_items": ["order_id", "product_id", "seller_id"],
+    "order_payments": ["order_id", "payment_type"],
+    "shop_customers": ["customer_id", "customer_state"],
+    "sellers": ["seller_id", "seller_state"],
+    "products": ["product_id", "product_category_name"],
+    "category_translation": ["product_category_name", "product_category_name_english"],
+}
+_AS_READ_FROM_CSV = ", ".join(
+    f"{table} AS (SELECT * REPLACE ({without_markers(*columns)}) FROM {table})"
+    for table, columns in _TEXT_COLUMNS.items()
+)
+
+ORDER_MART = f"""
+WITH {_AS_READ_FROM_CSV}
+SELECT o.*, is_long_delivery FROM ({ASSEMBLE_ORDERS}) o JOIN ({QUANTILE_LABEL}) USING (order_id)
+"""
 
 DATASET_MANIFEST = f"""
 SELECT 'is_long_delivery' AS target_column, quantile_cont(delivery_time_days, 0.75) AS delivery_time_q75_days,

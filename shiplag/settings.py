@@ -61,7 +61,9 @@ class SearchSettings:
     folds: int = 4
     metric: str = "f1"
     seed: int = 42
+    # Each running fit caches its own copy of a fold, so lower these where a fold is large for the cluster.
     concurrent_fits: int = 8
+    concurrent_searches: int = 3
 
     def __post_init__(self) -> None:
         if self.metric not in METRICS.names:

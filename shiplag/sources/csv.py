@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shiplag.functions.columns import constant_array, named, nan_to_null
-from shiplag.functions.temporal import parse_timestamp
+from shiplag.functions.columns import constant_array, named, nan_to_null, text_columns
+from shiplag.functions.temporal import EXACT_TIME_FORMAT, parse_timestamp
 from shiplag.schemas import BOOLEAN, DOUBLE, LONG, TEXT, TIME
 from shiplag.sources import files
 
@@ -33,6 +33,7 @@ MISSING_MARKERS = (
     "-1.#QNAN",
 )
 
+_EXPORT_FORMAT = {"header": True, "escape": '"', "timestampNTZFormat": EXACT_TIME_FORMAT}
 _DECIMAL_NUMBER = r"^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*$"
 
 
@@ -41,22 +42,21 @@ def read_csv(
     path: str,
     schema: T.StructType | None = None,
     time_columns: Collection[str] = (),
-    markers: bool = True,
     multiline: bool = True,
 ) -> DataFrame:
     """Read a CSV file, or a folder of files with the same header, into typed columns.
 
     The header decides which columns there are and in what order. `schema` and `time_columns` only
     give types by name, and may name columns that the file lacks. Other columns stay text, or get an
-    inferred type if there is no `schema`. Empty fields, invalid times and, unless `markers` is off,
-    the `MISSING_MARKERS` become null. A malformed number, or a file with another header, is an error.
+    inferred type if there is no `schema`. Empty fields, `MISSING_MARKERS` and invalid times become
+    null. A malformed number, or a file with another header, is an error.
 
     A file that may have line breaks inside its fields cannot be split between tasks. Pass
     `multiline=False` for a very large file that has none.
     """
     files.require(spark, path, "CSV input")
     fields = spark.read.csv(path, header=True, escape='"', multiLine=multiline, enforceSchema=False)
-    missing = constant_array(["", *MISSING_MARKERS] if markers else [""], "string")
+    missing = _missing_texts()
     if schema is None:
         types = _infer_types(fields, [name for name in fields.columns if name not in time_columns], missing)
     else:
@@ -73,20 +73,23 @@ def write_csv(rows: DataFrame, path: str) -> None:
     """
     if not files.holds_only_spark_output(rows.sparkSession, path):
         raise FileExistsError(f"{path} is not an earlier export, so it is not replaced.")
-    nan_to_null(rows).write.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(
-        path,
-        mode="overwrite",
-        header=True,
-        escape='"',
-        emptyValue="",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
+    writer = nan_to_null(rows).write.options(**_EXPORT_FORMAT)
+    writer.csv(path, "overwrite", emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
 def read_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read back what `write_csv` wrote. Only empty fields are missing there; text such as 'NA' stays text."""
-    return read_csv(spark, path, schema, markers=False)
+    return spark.read.options(**_EXPORT_FORMAT).csv(path, schema, multiLine=True, enforceSchema=False, mode="FAILFAST")
+
+
+def markers_to_null(rows: DataFrame) -> DataFrame:
+    """Null the text that `read_csv` would take for missing, in rows that came from elsewhere."""
+    missing = _missing_texts()
+    return rows.withColumns({name: _present(name, missing) for name in text_columns(rows)})
+
+
+def _missing_texts() -> Column:
+    return constant_array(["", *MISSING_MARKERS], "string")
 
 
 def _present(name: str, missing: Column) -> Column:

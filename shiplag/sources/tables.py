@@ -12,7 +12,7 @@ from shiplag.operators.mart import ShopExports
 from shiplag.runtime import run_concurrently
 from shiplag.schemas import BATCH_NO, ORDER_FEED, SHOP_EXPORTS, TABLES
 from shiplag.sources import files
-from shiplag.sources.csv import read_csv
+from shiplag.sources.csv import markers_to_null, read_csv
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -35,9 +35,10 @@ def read_order_records(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, ORDER_FEED) if files.base_name(path).endswith(".csv") else spark.read.parquet(path)
 
 
-def load_exports(spark: SparkSession, data_dir: str) -> ShopExports:
-    """The seven shop exports from `<name>.parquet`."""
-    return ShopExports(**{name: load_table(spark, data_dir, name) for name in SHOP_EXPORTS})
+def load_exports(spark: SparkSession, data_dir: str, markers: bool = False) -> ShopExports:
+    """The seven shop exports from `<name>.parquet`. With `markers`, text is missing wherever it would be in CSV."""
+    tables = {name: load_table(spark, data_dir, name) for name in SHOP_EXPORTS}
+    return ShopExports(**{name: markers_to_null(table) if markers else table for name, table in tables.items()})
 
 
 def read_csv_exports(

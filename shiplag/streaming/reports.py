@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from shiplag.functions.columns import COPIES, nan_to_null, record_columns
+from shiplag.functions.temporal import EXACT_TIME_FORMAT
 from shiplag.operators.monitoring import log_status
 from shiplag.operators.quality import fault_counts, judge
 from shiplag.schemas import BATCH_NO, HISTORY_LOG, ORDER_FEED
@@ -17,8 +18,6 @@ from shiplag.settings import QualityRules
 from shiplag.sources.upserts import UpsertTable
 from shiplag.streaming.inbox import Inbox
 
-_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-
 
 def quality_table(spark: SparkSession, path: str) -> UpsertTable:
     """The stored report of `follow_quality`. A batch only grows, so its largest report is its latest."""
@@ -37,7 +36,7 @@ def follow_quality(
     columns = record_columns(rows)
     # Adding zero turns -0.0 into 0.0, which equals it but would be spelt differently.
     canonical = rows.withColumns({name: F.col(name) + 0.0 for name in record_columns(rows, of_type=T.DoubleType)})
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*columns), _EXACT_TIMES), 256))
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*columns), {"timestampNTZFormat": EXACT_TIME_FORMAT}), 256))
     first_sightings = canonical.select(BATCH_NO, digest.alias("_digest")).dropDuplicates()
 
     events = rows.withColumn(COPIES, F.lit(1)).unionByName(first_sightings, allowMissingColumns=True)
