@@ -118,8 +118,8 @@ def _take_in(workspace: Workspace, feed: DataFrame, last_batch: int) -> Intake:
         write_batches(profiles[name](), workspace.path("profiles", name))
 
     def clean_and_merge() -> DataFrame:
-        # Removing repeats scatters the batches over all tasks; regrouping them avoids a file per task and batch.
-        cleaned = store(cleaning.rows().hint("rebalance", BATCH_NO), "cleaned")
+        # Removing repeats scatters the batches. Even ranges avoid both a file per task and batch, and a task per batch.
+        cleaned = store(cleaning.rows().repartitionByRange(*ARRIVAL), "cleaned")
         log = partial(_log_batches, workspace, cleaning, cleaned, committed)
         run_concurrently(spark, [log, partial(workspace.accumulated.merge, cleaned, last_batch)])
         return cleaned

@@ -212,7 +212,7 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _compare_cleaned(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return drift.compare_batches(cleaning.Cleaning(feed, by=BY_BATCH).rows(columns), columns)
+    return drift.compare_batches(cleaning.Cleaning(feed, by=BY_BATCH).rows([ORDER_ID, *columns]), columns)
 
 
 def batch_intake(spark: SparkSession, data_dir: str) -> DataFrame:
