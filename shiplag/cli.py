@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shiplag.plans.explore import run_exploration
 from shiplag.plans.intake import audit_history, run_intake
 from shiplag.plans.lifecycle import prepare_feed, run_lifecycle, summarise
-from shiplag.plans.score import predictions_path, run_scoring
+from shiplag.plans.score import run_scoring
 from shiplag.plans.update import run_update
 from shiplag.plans.versions import version_history
 from shiplag.plans.workspace import Workspace
@@ -38,7 +38,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _prepare(workspace: Workspace, arguments: argparse.Namespace) -> None:
     """Build the labelled order table from the shop's CSV exports and cut it into batches."""
-    prepare_feed(workspace, arguments.exports, dict(arguments.file), arguments.mask_rate, not arguments.single_line)
+    prepare_feed(workspace, arguments.exports, dict(arguments.file), arguments.mask_rate)
     print(workspace.feed_path)
 
 
@@ -72,8 +72,7 @@ def _follow(workspace: Workspace, arguments: argparse.Namespace) -> None:
 
 def _score(workspace: Workspace, arguments: argparse.Namespace) -> None:
     """Predict long deliveries for a CSV file of orders, with the best model version."""
-    run_scoring(workspace, arguments.requests, not arguments.single_line)
-    print(predictions_path(arguments.requests, workspace.report_path("predictions")))
+    print(run_scoring(workspace, arguments.requests).path)
 
 
 def _summary(workspace: Workspace, arguments: argparse.Namespace) -> None:
@@ -146,10 +145,6 @@ def _parser() -> argparse.ArgumentParser:
     lifecycle.add_argument("exports", help="folder with the seven CSV exports")
     lifecycle.add_argument("requests", help="CSV file or folder to score")
 
-    for reads_csv in (prepare, score):
-        reads_csv.add_argument(
-            "--single-line", action="store_true", help="no field holds a line break, so large files can be split"
-        )
     for takes_batches in (update, follow):
         takes_batches.add_argument("--no-training", action="store_true", help="only check, clean and merge the data")
     return parser

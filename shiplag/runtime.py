@@ -1,4 +1,4 @@
-"""Shared scratch space, checkpoints and concurrent job submission."""
+"""Shared scratch space, checkpoints, size estimates and concurrent job submission."""
 
 import operator
 import tempfile
@@ -40,6 +40,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own size estimate: the size of the files for a scan, and the largest number where it knows nothing."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def results_in_order(spark: SparkSession, tasks: Iterable[Callable[[], Result]], threads: int) -> Iterator[Result]:
     """Submit independent Spark actions side by side, and yield each result while the later ones still run."""
     with ThreadPoolExecutor(threads) as pool:

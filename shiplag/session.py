@@ -18,6 +18,8 @@ SESSION_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # An update runs more distinct plans than the default cache of 100 compiled classes holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # HotSpot never compiles a method above 8,000 bytes, which makes a wide stage several times slower.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # No code is shipped to the executors, so they need no class loader per session.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from shiplag.functions.columns import constant_array, named, nan_to_null, text_columns
 from shiplag.functions.temporal import EXACT_TIME_FORMAT, parse_timestamp
+from shiplag.runtime import estimated_bytes
 from shiplag.schemas import BOOLEAN, DOUBLE, LONG, TEXT, TIME
 from shiplag.sources import files
 
@@ -33,16 +34,17 @@ MISSING_MARKERS = (
     "-1.#QNAN",
 )
 
+# A larger file is split between tasks, if it can be.
+MAX_UNSPLIT_BYTES = 64 * 2**20
+
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
+_WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _EXPORT_FORMAT = {"header": True, "escape": '"', "timestampNTZFormat": EXACT_TIME_FORMAT}
 _DECIMAL_NUMBER = r"^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*$"
 
 
 def read_csv(
-    spark: SparkSession,
-    path: str,
-    schema: T.StructType | None = None,
-    time_columns: Collection[str] = (),
-    multiline: bool = True,
+    spark: SparkSession, path: str, schema: T.StructType | None = None, time_columns: Collection[str] = ()
 ) -> DataFrame:
     """Read a CSV file, or a folder of files with the same header, into typed columns.
 
@@ -50,12 +52,9 @@ def read_csv(
     give types by name, and may name columns that the file lacks. Other columns stay text, or get an
     inferred type if there is no `schema`. Empty fields, `MISSING_MARKERS` and invalid times become
     null. A malformed number, or a file with another header, is an error.
-
-    A file that may have line breaks inside its fields cannot be split between tasks. Pass
-    `multiline=False` for a very large file that has none.
     """
     files.require(spark, path, "CSV input")
-    fields = spark.read.csv(path, header=True, escape='"', multiLine=multiline, enforceSchema=False)
+    fields = spark.read.csv(path, header=True, escape='"', multiLine=_is_read_whole(spark, path), enforceSchema=False)
     missing = _missing_texts()
     if schema is None:
         types = _infer_types(fields, [name for name in fields.columns if name not in time_columns], missing)
@@ -88,6 +87,19 @@ def markers_to_null(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: _present(name, missing) for name in text_columns(rows)})
 
 
+def _is_read_whole(spark: SparkSession, path: str) -> bool:
+    """Whether each file goes to one task, which is the only way that Spark reads line breaks inside fields.
+
+    Large files are first scanned as plain lines. If every line is a whole record, they can be split.
+    """
+    lines = spark.read.text(path)
+    if estimated_bytes(lines) <= MAX_UNSPLIT_BYTES:
+        return True
+    if spark.read.format("binaryFile").load(path).where(F.col("length") > MAX_UNSPLIT_BYTES).isEmpty():
+        return True
+    return not lines.where(F.col("value").contains('"') & ~F.col("value").rlike(_WHOLE_RECORD)).isEmpty()
+
+
 def _missing_texts() -> Column:
     return constant_array(["", *MISSING_MARKERS], "string")
 
@@ -98,18 +110,20 @@ def _present(name: str, missing: Column) -> Column:
 
 
 def _convert(name: str, data_type: T.DataType, missing: Column) -> Column:
-    if data_type == TIME:
-        return parse_timestamp(named(name))
-    text = _present(name, missing)
     if data_type == TEXT:
-        return text
-    # Nearly every field passes the plain cast, so only the others are compared with the markers.
-    attempts = [named(name).try_cast(data_type)]
+        return _present(name, missing)
+    text = named(name)
+    if data_type == TIME:
+        return parse_timestamp(text)
+    attempts = [text.try_cast(data_type)]
     if isinstance(data_type, T.IntegralType):
         # Tools without nullable integers write a count as "3.0".
         attempts.append(F.regexp_replace(text, r"(?<=\d)\.0*\s*$", "").try_cast(data_type))
+    # Only fields that fail the casts get this far. The lambda makes Spark compile a wide file's conversions as
+    # many small methods; as one, they would be too large for the JVM to optimise.
+    is_malformed = F.forall(missing, lambda marker: text != marker)
     complaint = F.concat(F.lit(f"Column {name} must be {data_type.simpleString()}, but holds: "), text)
-    return F.coalesce(*attempts, F.when(text.isNotNull(), F.raise_error(complaint)))
+    return F.coalesce(*attempts, F.when(is_malformed, F.raise_error(complaint)))
 
 
 def _infer_types(fields: DataFrame, columns: Sequence[str], missing: Column) -> dict[str, T.DataType]:

@@ -41,15 +41,10 @@ def load_exports(spark: SparkSession, data_dir: str, markers: bool = False) -> S
     return ShopExports(**{name: markers_to_null(table) if markers else table for name, table in tables.items()})
 
 
-def read_csv_exports(
-    spark: SparkSession, folder: str, file_names: Mapping[str, str] | None = None, multiline: bool = True
-) -> ShopExports:
+def read_csv_exports(spark: SparkSession, folder: str, file_names: Mapping[str, str] | None = None) -> ShopExports:
     """The seven shop exports from `<name>.csv`, or from `file_names`. A missing one is an error."""
     names = {name: f"{name}.csv" for name in SHOP_EXPORTS} | dict(file_names or {})
-    reads = [
-        partial(read_csv, spark, f"{folder}/{names[name]}", schema, multiline=multiline)
-        for name, schema in SHOP_EXPORTS.items()
-    ]
+    reads = [partial(read_csv, spark, f"{folder}/{names[name]}", schema) for name, schema in SHOP_EXPORTS.items()]
     return ShopExports(**dict(zip(SHOP_EXPORTS, run_concurrently(spark, reads))))
 
 
