@@ -11,7 +11,7 @@ from shiplag.plans.intake import audit_history, run_intake
 from shiplag.plans.lifecycle import prepare_feed, run_lifecycle, summarise
 from shiplag.plans.score import run_scoring
 from shiplag.plans.update import run_update
-from shiplag.plans.versions import version_history
+from shiplag.plans.version_logs import version_history
 from shiplag.plans.workspace import Workspace
 from shiplag.schemas import BATCH_NO, SHOP_EXPORTS
 from shiplag.session import build_session

@@ -41,6 +41,7 @@ def upsert(
         return append_by_name(stored, changes)
     if not set(keys) <= set(stored.columns):
         return append_by_name(stored, keep_latest(changes, keys, arrival))
-    untouched = join_groups(stored, changes.select(*keys), keys, "left_anti")
-    contested = join_groups(stored, changes.select(*keys), keys, "left_semi")
+    changed_keys = changes.select(*keys).distinct()
+    untouched = join_groups(stored, changed_keys, keys, "left_anti")
+    contested = join_groups(stored, changed_keys, keys, "left_semi")
     return append_by_name(untouched, keep_latest(append_by_name(contested, changes), keys, arrival))

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from shiplag.functions.columns import without_nan
 from shiplag.operators.ordering import running_max, with_preceding
+from shiplag.schemas import DOUBLE, LONG, TEXT, struct_of
+
+STANDING = struct_of(score=DOUBLE, entry_id=LONG, model_version=TEXT)
 
 
 def model_type_or_unknown(model_type: Column) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiplag.functions.columns import nan_to_null
-from shiplag.ml import evaluation, search, training
+from shiplag.ml import evaluation, search, selection, training
 from shiplag.ml.candidates import BALANCED, Regression, Tree
 from shiplag.ml.features import FeatureColumns, FeatureSpace, describe_fills, impute, labelled
 from shiplag.ml.scoring import best_model, with_predictions
@@ -14,7 +14,8 @@ from shiplag.operators.ordering import ROW_IDX, expanding_folds, time_index, wit
 from shiplag.operators.quantiles import exact_quantile
 from shiplag.plans.intake import audit_history, run_intake
 from shiplag.plans.update import run_update
-from shiplag.plans.versions import Winner, refit, register_version, version_history
+from shiplag.plans.version_logs import version_history
+from shiplag.plans.versions import refit, register_version
 from shiplag.plans.workspace import Workspace
 from shiplag.queries.batches import clean_batch, newest_batch
 from shiplag.runtime import checkpoint, scratch_folder
@@ -116,7 +117,7 @@ def cross_validate_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_best_candidate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The winner of each past search."""
-    return search.select_best_candidate(load_table(spark, data_dir, "fold_results"), ["search_id"])
+    return selection.select_best_candidate(load_table(spark, data_dir, "fold_results"), ["search_id"])
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,7 +159,8 @@ def train_model_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest search's winner, refitted on the accumulated orders and registered as the next version."""
     workspace = _continue_main_deployment(spark, data_dir)
     searches = load_table(spark, data_dir, "fold_results")
-    winner = Winner.of(searches.where(F.col("search_id") == searches.agg(F.max("search_id")).first()[0]))
+    (newest_search,) = searches.agg(F.max("search_id")).first()
+    winner = selection.Winner.of(searches.where(F.col("search_id") == newest_search))
     accumulated = checkpoint(keep_latest(clean_batch(spark, data_dir)))
     register_version(workspace, newest_batch(accumulated), refit(accumulated, winner))
     return version_history(workspace).select(

@@ -48,7 +48,7 @@ class UpsertTable:
 
     def merge(self, rows: DataFrame, step: int, rewrite: bool = False) -> None:
         """Upsert `rows`, aligning columns by name. With `rewrite`, the result is stored as a new snapshot."""
-        if self.has_step(step):
+        if files.exists(self.spark, f"{self.path}/{step:010d}-*/_SUCCESS"):
             return
         folders = self._folders(step)
         merged, kind = keep_latest(nan_to_null(rows), self.keys, self.arrival), "changes"
@@ -57,12 +57,11 @@ class UpsertTable:
         order = [F.asc_nulls_last(name) for name in self.sort_by if name in merged.columns]
         if order:
             merged = merged.orderBy(*order)
-        merged.write.parquet(f"{self.path}/{step:010d}-{kind}", mode="overwrite")
-
-    def has_step(self, step: int) -> bool:
-        return files.exists(self.spark, f"{self.path}/{step:010d}-*/_SUCCESS")
+        writer = merged.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(f"{self.path}/{step:010d}-{kind}", mode="overwrite")
 
     def last_step(self) -> int | None:
+        """The highest finished step, or None before the first."""
         folders = self._folders(None)
         return int(files.base_name(folders[-1]).partition("-")[0]) if folders else None
 

@@ -1,4 +1,4 @@
-"""A folder of arriving Parquet files, read as a stream."""
+"""A folder of arriving Parquet files, read as a stream, and the ways to store what comes of it."""
 
 from dataclasses import dataclass
 
@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from shiplag.sources.upserts import UpsertTable
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -26,6 +28,25 @@ class Inbox:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
         return reader.parquet(self.folder)
 
+    def append(self, rows: DataFrame, table_path: str) -> StreamingQuery:
+        """Append a stream derived from this inbox to a Parquet table, each row exactly once."""
+        return self.start(rows.writeStream.format("parquet").option("path", table_path))
+
+    def upsert(self, rows: DataFrame, table: UpsertTable) -> StreamingQuery:
+        """Merge the new and changed rows of a stream derived from this inbox into a table, one step per micro-batch."""
+
+        def merge(changed_rows: DataFrame, micro_batch: int) -> None:
+            last_step = table.last_step()
+            if last_step is None or last_step < micro_batch:
+                table.merge(changed_rows, micro_batch)
+            elif last_step == micro_batch:
+                # A replay has nothing new to store, but Spark only rebuilds its state if the rows are computed.
+                changed_rows.write.format("noop").mode("append").save()
+            else:
+                raise ValueError(f"{table.path} is ahead of {self.checkpoint}; the two must be kept together.")
+
+        return self.start(rows.writeStream.outputMode("update").foreachBatch(merge))
+
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         writer = writer.option("checkpointLocation", self.checkpoint)
         if self.interval:

@@ -17,13 +17,12 @@ from shiplag.streaming.inbox import Inbox
 
 def ingest(spark: SparkSession, inbox: Inbox, table_path: str) -> StreamingQuery:
     """Land every arriving record exactly once in a Parquet table."""
-    records = nan_to_null(inbox.read(spark, ORDER_FEED))
-    return inbox.start(records.writeStream.format("parquet").option("path", table_path))
+    return inbox.append(nan_to_null(inbox.read(spark, ORDER_FEED)), table_path)
 
 
 def upsert_latest(inbox: Inbox, table: UpsertTable) -> StreamingQuery:
     """Keep each order's latest record in `table`, in whatever order the records reach the stream."""
-    return inbox.start(inbox.read(table.spark, ORDER_FEED).writeStream.foreachBatch(table.merge))
+    return inbox.upsert(inbox.read(table.spark, ORDER_FEED), table)
 
 
 def take_in_batches(inbox: Inbox, workspace: Workspace) -> StreamingQuery:
@@ -52,5 +51,4 @@ def score_requests(
     """Append one prediction per arriving request, by the version that is best when the stream starts."""
     version, model = best_model(registry, deployment, metric)
     scored = score(inbox.read(registry.sparkSession, SCORING_REQUESTS), version, model)
-    predictions = scored.select("request_id", ORDER_ID, "model_version", "predict")
-    return inbox.start(predictions.writeStream.format("parquet").option("path", table_path))
+    return inbox.append(scored.select("request_id", ORDER_ID, "model_version", "predict"), table_path)

@@ -4,7 +4,7 @@ Their running totals live in Spark's state store. After each micro-batch only th
 changed are merged into the stored table.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -44,7 +44,7 @@ def follow_quality(
         F.count("_digest").alias("distinct_rows"), *fault_counts(rows, columns, rules)
     )
     report = judge(counts, columns, rules, [BATCH_NO])
-    return _keep_current(report, inbox, quality_table(spark, path))
+    return inbox.upsert(report, quality_table(spark, path))
 
 
 def status_table(spark: SparkSession, path: str) -> UpsertTable:
@@ -54,15 +54,4 @@ def status_table(spark: SparkSession, path: str) -> UpsertTable:
 
 def follow_logs(spark: SparkSession, inbox: Inbox, path: str) -> StreamingQuery:
     """Keep each log's record count and latest record current, in whatever order its lines arrive."""
-    return _keep_current(log_status(inbox.read(spark, HISTORY_LOG)), inbox, status_table(spark, path))
-
-
-def _keep_current(report: DataFrame, inbox: Inbox, table: UpsertTable) -> StreamingQuery:
-    def store(changed_rows: DataFrame, micro_batch: int) -> None:
-        if table.has_step(micro_batch):
-            # A replay has nothing new to store, but Spark only rebuilds its state if the rows are computed.
-            changed_rows.write.format("noop").mode("append").save()
-        else:
-            table.merge(changed_rows, micro_batch)
-
-    return inbox.start(report.writeStream.outputMode("update").foreachBatch(store))
+    return inbox.upsert(log_status(inbox.read(spark, HISTORY_LOG)), status_table(spark, path))

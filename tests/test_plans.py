@@ -79,5 +79,7 @@ def test_a_small_upsert_shuffles_only_the_contested_rows(spark, tmp_path):
     stored = UpsertTable(spark, str(tmp_path))
     stored.merge(feed_of(spark, map(order, range(100))), step=1)
     stored.merge(feed_of(spark, [order(1, 2)]), step=2)
-    untouched, contested = plan_of(stored.read()).split("Exchange hashpartitioning")
-    assert "LeftAnti" in untouched and "LeftSemi" in contested
+    joins = re.findall(r"(\w+Join) .*(LeftAnti|LeftSemi)", plan_of(stored.read()))
+    assert joins == [("BroadcastHashJoin", "LeftAnti"), ("BroadcastHashJoin", "LeftSemi")]
+    above_the_untouched_rows = plan_of(stored.read()).partition("FileScan")[0]
+    assert "Exchange" not in above_the_untouched_rows

@@ -5,7 +5,8 @@ import pytest
 
 from shiplag.ml.candidates import Regression, Tree, expand_grid
 from shiplag.ml.scoring import with_predictions
-from shiplag.ml.search import GridSearch, select_best_candidate
+from shiplag.ml.search import GridSearch
+from shiplag.ml.selection import select_best_candidate
 from shiplag.ml.training import fit, grow_tree, training_set
 from shiplag.queries import models, orders_sql
 from shiplag.settings import DEFAULT_GRID, SearchSettings
