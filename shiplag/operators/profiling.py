@@ -124,7 +124,7 @@ def numeric_summary(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def approx_numeric_summary(rows: DataFrame, group: str, sketch_size: int = 8192) -> DataFrame:
     """`numeric_summary` in one scan, per value of `group` and, as the `scope` 'all', for the whole table.
 
-    Quartiles come from KLL sketches, whose ranks at the default size are off by about 0.03% at most.
+    Quartiles come from KLL sketches, whose ranks at the default size are rarely off by more than 0.04%.
     The whole table's figures are merged from those of the groups.
     """
     columns = numeric_columns(rows, [group])
