@@ -96,15 +96,15 @@ def run_intake(
 
 
 def _take_in(workspace: Workspace, feed: DataFrame, last_batch: int) -> Intake:
+    """Every step but the commit, for the pending batches up to `last_batch`."""
     committed = workspace.committed_batch()
     spark, rules = workspace.spark, workspace.settings.quality
-    is_pending = F.col(BATCH_NO).between(committed + 1, last_batch)
 
     def store(rows: DataFrame, name: str) -> DataFrame:
         write_batches(rows, workspace.path(name))
-        return read_batches(spark, workspace.path(name), rows.schema).where(is_pending)
+        return read_batches(spark, workspace.path(name), rows.schema, range(committed + 1, last_batch + 1))
 
-    raw = store(feed.where(is_pending), "raw")
+    raw = store(feed.where(F.col(BATCH_NO).between(committed + 1, last_batch)), "raw")
     cleaning = Cleaning(raw, rules, _BATCH)
     profiles = {
         "numeric_summary": partial(numeric_summary, raw, _BATCH),
@@ -141,12 +141,13 @@ def _reject_skipped_batches(workspace: Workspace, feed: DataFrame) -> None:
 
 def reject_late_rows(workspace: Workspace, arrivals: DataFrame) -> None:
     """Fail if rows at or below the committed batch are not merely replays: the intake would skip them."""
-    old = arrivals.select(*ARRIVAL).where(F.col(BATCH_NO) <= workspace.committed_batch())
+    committed = workspace.committed_batch()
+    old = arrivals.select(*ARRIVAL).where(F.col(BATCH_NO) <= committed)
     first_old_batch = old.agg(F.min(BATCH_NO)).first()[0]
     if first_old_batch is None:
         return
-    stored = read_batches(arrivals.sparkSession, workspace.path("raw"), old.schema)
-    late = old.join(stored.where(F.col(BATCH_NO) >= first_old_batch), list(ARRIVAL), "left_anti").first()
+    stored = read_batches(workspace.spark, workspace.path("raw"), old.schema, range(first_old_batch, committed + 1))
+    late = old.join(stored, list(ARRIVAL), "left_anti").first()
     if late is not None:
         raise ValueError(f"Rows of batch {late[BATCH_NO]} arrived after that batch, or a later one, was taken in.")
 

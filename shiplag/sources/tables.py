@@ -6,10 +6,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from shiplag.functions.columns import nan_to_null
+from shiplag.functions.columns import named, nan_to_null
 from shiplag.operators.lookup import local_table
 from shiplag.operators.mart import ShopExports
-from shiplag.runtime import run_concurrently
+from shiplag.runtime import checkpoint, run_concurrently
 from shiplag.schemas import BATCH_NO, ORDER_FEED, SHOP_EXPORTS, TABLES
 from shiplag.sources import files
 from shiplag.sources.csv import markers_to_null, read_csv
@@ -30,9 +30,14 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
 
 
 def read_order_records(spark: SparkSession, path: str) -> DataFrame:
-    """Order-level records with whichever columns they have: CSV if the path ends in `.csv`, else Parquet."""
+    """Order-level records with whichever columns they have: CSV if the path ends in `.csv`, else Parquet.
+
+    Jobs scan their records many times, so CSV is parsed only once, into a checkpoint.
+    """
     files.require(spark, path, "order records")
-    return read_csv(spark, path, ORDER_FEED) if files.base_name(path).endswith(".csv") else spark.read.parquet(path)
+    if files.base_name(path).endswith(".csv"):
+        return checkpoint(read_csv(spark, path, ORDER_FEED))
+    return spark.read.parquet(path)
 
 
 def load_exports(spark: SparkSession, data_dir: str, markers: bool = False) -> ShopExports:
@@ -54,6 +59,10 @@ def write_batches(rows: DataFrame, path: str) -> None:
     writer.parquet(path, mode="overwrite")
 
 
-def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """What `write_batches` stored. A filter on `batch_no` reads only the files of those batches."""
-    return read_or_empty(spark, path, schema).select(*schema.names)
+def read_batches(spark: SparkSession, path: str, schema: T.StructType, numbers: range | None = None) -> DataFrame:
+    """What `write_batches` stored. With `numbers`, the files of all other batches are not even listed."""
+    if numbers is None:
+        return read_or_empty(spark, path, schema).select(*map(named, schema.names))
+    stored = files.matching(spark, f"{path}/{BATCH_NO}=*")
+    folders = [folder for folder in stored if int(folder.rpartition("=")[2]) in numbers]
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*map(named, schema.names))

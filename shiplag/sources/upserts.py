@@ -14,7 +14,7 @@ from shiplag.sources import files
 
 MAX_CHANGE_FOLDERS = 32
 
-_FINISHED_FOLDER = re.compile(r"(?P<folder>.*/(?P<step>\d+)-(?P<kind>snapshot|changes))/_SUCCESS")
+_FINISHED_FOLDER = re.compile(r"(?P<folder>.*/(?P<step>\d+)-(?P<kind>snapshot|changes|combined))/_SUCCESS")
 
 
 @dataclass(frozen=True)
@@ -24,7 +24,8 @@ class UpsertTable:
     Each step adds one folder and never touches an earlier one, so a failed step leaves the table as it
     was and a repeated step does nothing. A step normally stores only its own rows, which readers
     merge with the last snapshot. Once those changes outweigh the snapshot, a new snapshot replaces
-    it. A small update therefore does not rewrite a large table.
+    it; if they merely become many, they are combined into one folder. Small updates therefore never
+    rewrite a large table.
     """
 
     spark: SparkSession
@@ -51,9 +52,9 @@ class UpsertTable:
         if files.exists(self.spark, f"{self.path}/{step:010d}-*/_SUCCESS"):
             return
         folders = self._folders(step)
-        merged, kind = keep_latest(nan_to_null(rows), self.keys, self.arrival), "changes"
-        if not folders or rewrite or self._is_due_for_snapshot(folders):
-            merged, kind = self._combine(*map(self.spark.read.parquet, folders), merged), "snapshot"
+        kind, absorbed = ("snapshot", folders) if rewrite else self._next_folder(folders)
+        parts = [*map(self.spark.read.parquet, absorbed), keep_latest(nan_to_null(rows), self.keys, self.arrival)]
+        merged = self._combine(*parts)
         order = [F.asc_nulls_last(name) for name in self.sort_by if name in merged.columns]
         if order:
             merged = merged.orderBy(*order)
@@ -71,12 +72,18 @@ class UpsertTable:
         for marker in files.matching(self.spark, f"{self.path}/*/_SUCCESS"):
             found = _FINISHED_FOLDER.fullmatch(marker)
             if found and (step is None or int(found["step"]) <= step):
-                folders = [found["folder"]] if found["kind"] == "snapshot" else [*folders, found["folder"]]
+                still_needed = {"snapshot": [], "combined": folders[:1], "changes": folders}[found["kind"]]
+                folders = [*still_needed, found["folder"]]
         return folders
 
-    def _combine(self, snapshot: DataFrame, *changes: DataFrame) -> DataFrame:
-        return upsert(snapshot, append_by_name(*changes), self.keys, self.arrival) if changes else snapshot
-
-    def _is_due_for_snapshot(self, folders: Sequence[str]) -> bool:
-        snapshot, *changes = [files.size(self.spark, folder) for folder in folders]
-        return len(changes) >= MAX_CHANGE_FOLDERS or sum(changes) >= snapshot
+    def _next_folder(self, folders: list[str]) -> tuple[str, list[str]]:
+        """The kind of folder to write next, and which of the current ones it takes the place of."""
+        sizes = [files.size(self.spark, folder) for folder in folders]
+        if not folders or sum(sizes[1:]) >= sizes[0]:
+            return "snapshot", folders
+        if len(folders) > MAX_CHANGE_FOLDERS:
+            return "combined", folders[1:]
+        return "changes", []
+
+    def _combine(self, oldest: DataFrame, *newer: DataFrame) -> DataFrame:
+        return upsert(oldest, append_by_name(*newer), self.keys, self.arrival) if newer else oldest
