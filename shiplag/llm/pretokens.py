@@ -7,29 +7,34 @@ once for each gives the same ids as encoding whole texts, many times faster.
 
 import json
 import re
-from collections.abc import Sequence
+from array import array
 from functools import cached_property
-from itertools import batched, pairwise
+from itertools import count, pairwise
 from typing import NamedTuple
+from unicodedata import ucd_3_2_0
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 
 from shiplag.llm import storage
-from shiplag.llm.workers import flat_bytes, offsets_of
+from shiplag.llm.workers import flat_bytes
 
 TOKEN_ID = np.dtype("<u4")
 
 # A worker's cache holds two generations of at most this many pre-tokens.
 CACHE_ENTRIES = 150_000
 _MAX_CACHED_BYTES = 64
-_PRETOKENS_PER_CALL = 4096
+
+# The letters of one or two bytes (Latin, Greek, Cyrillic, Hebrew, Arabic) on which all Unicode versions agree.
+_IS_LETTER = np.array([chr(code).isalpha() and ucd_3_2_0.category(chr(code))[0] == "L" for code in range(0x800)])
+_PLAIN_WORD = re.compile(f" ?[{''.join(map(chr, np.flatnonzero(_IS_LETTER)))}]+| ?[0-9]+")
 
 _LETTER, _DIGIT, _SIGN, _APOSTROPHE, _NON_ASCII, _SPACE, _OTHER_WHITE, _UNSURE = range(8)
 
 
-def _byte_classes() -> np.ndarray:
+def _byte_classes() -> bytes:
     classes = np.full(256, _UNSURE, np.uint8)
     # Characters that start with C2 or E1 to E3 may be white space, so those bytes stay unsure.
     patterns = {
@@ -43,22 +48,29 @@ def _byte_classes() -> np.ndarray:
     }
     for kind, pattern in patterns.items():
         classes[[match.start() for match in re.finditer(pattern, bytes(range(256)))]] = kind
-    return classes
+    return classes.tobytes()
 
 
-def _boundaries_between() -> np.ndarray:
+def _boundaries_between() -> bytes:
     """Whether a pre-token is sure to end between bytes of two classes. An apostrophe may start a suffix like 's."""
-    ends = np.zeros((8, 8), bool)
+    ends = np.zeros((16, 16), bool)
     ends[_LETTER, [_DIGIT, _SIGN, _APOSTROPHE, _SPACE, _OTHER_WHITE]] = True
     ends[_DIGIT, [_LETTER, _SIGN, _APOSTROPHE, _SPACE, _OTHER_WHITE]] = True
     ends[_SIGN, [_LETTER, _DIGIT, _SPACE, _OTHER_WHITE]] = True
     ends[_APOSTROPHE, [_DIGIT, _SPACE, _OTHER_WHITE]] = True
     ends[_OTHER_WHITE, [_LETTER, _DIGIT, _SIGN, _APOSTROPHE, _NON_ASCII]] = True
-    return ends.ravel()
+    return ends.tobytes()
+
+
+def _byte_symbols() -> str:
+    """How a byte-level vocabulary spells each byte: as itself if that is visible, else as the next free character."""
+    spare = count(256)
+    return "".join(chr(byte if chr(byte).isprintable() and byte != ord(" ") else next(spare)) for byte in range(256))
 
 
 _BYTE_CLASSES = _byte_classes()
 _BOUNDARY_BETWEEN = _boundaries_between()
+_BYTE_SYMBOLS = _byte_symbols()
 
 
 class Pretokens(NamedTuple):
@@ -83,8 +95,8 @@ class CachedTokenizer:
         self._older: dict[bytes, bytes] = {}
         settings = json.loads(definition)
         self._splittable = _splits_at_byte_level(settings)
-        added = sorted((token["content"].encode() for token in settings["added_tokens"]), key=len, reverse=True)
-        self._added = re.compile(b"|".join(map(re.escape, added))) if added else None
+        self._added_tokens = {token["content"].encode() for token in settings["added_tokens"]}
+        self._added = re.compile(b"|".join(map(re.escape, sorted(self._added_tokens, key=len, reverse=True))))
 
     @classmethod
     def load(cls, path: str) -> "CachedTokenizer":
@@ -98,6 +110,10 @@ class CachedTokenizer:
         tokenizer.no_truncation()
         return tokenizer
 
+    @cached_property
+    def _model(self) -> Model:
+        return self._library.model
+
     def split(self, texts: pa.Array) -> Pretokens:
         data, offsets = flat_bytes(texts)
         starts_here = self._boundaries(data, offsets) if self._splittable else np.zeros(len(data) + 1, bool)
@@ -119,47 +135,51 @@ class CachedTokenizer:
         return np.fromiter(map(len, self._packed_ids(pretokens)), np.int64) // TOKEN_ID.itemsize
 
     def _boundaries(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        classes = _BYTE_CLASSES[data]
+        classes = _classify(data)
         added = self._added_token_spans(data, offsets)
         # White space before a visible character leaves its run, unless that character starts a text or added token.
         visible = np.append(classes <= _NON_ASCII, False)
         visible[[*offsets, *(start for start, _ in added)]] = False
         starts_here = np.append(((classes == _SPACE) | (classes == _OTHER_WHITE)) & visible[1:], False)
-        starts_here[1:-1] |= _BOUNDARY_BETWEEN[classes[:-1] * 8 + classes[1:]]
+        pairs = classes[:-1] * 16 + classes[1:]
+        starts_here[1:-1] |= np.frombuffer(pairs.tobytes().translate(_BOUNDARY_BETWEEN), bool)
         for start, end in added:
             starts_here[start:end] = False
             starts_here[[start, end]] = True
         return starts_here
 
     def _added_token_spans(self, data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int]]:
-        if not self._added or not self._added.search(data):
+        if not self._added_tokens or not self._added.search(data):
             return []
         return [match.span() for text in pairwise(offsets.tolist()) for match in self._added.finditer(data, *text)]
 
     def _packed_ids(self, pretokens: pa.Array) -> list[bytes]:
         keys = pretokens.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(self._recent.get, keys))
-        missed = [number for number, ids in enumerate(found) if ids is None]
-        for number in missed:
-            found[number] = self._older.get(keys[number])
-        for numbers in batched([number for number in missed if found[number] is None], _PRETOKENS_PER_CALL):
-            for number, ids in zip(numbers, self._ask_library([keys[number].decode() for number in numbers])):
-                found[number] = ids
-        for number in missed:
-            self._remember(keys[number], found[number])
-        return found
-
-    def _remember(self, pretoken: bytes, ids: bytes) -> None:
+        return [self._recent.get(key) or self._fetch(key) for key in keys]
+
+    def _fetch(self, pretoken: bytes) -> bytes:
+        ids = self._older.get(pretoken) or array("I", self._ask_library(pretoken)).tobytes()
         if len(self._recent) >= CACHE_ENTRIES:
             self._older, self._recent = self._recent, {}
         if len(pretoken) <= _MAX_CACHED_BYTES:
             self._recent[pretoken] = ids
-
-    def _ask_library(self, pretokens: Sequence[str]) -> list[bytes]:
-        encoding = self._library.encode(pretokens, is_pretokenized=True, add_special_tokens=False)
-        packed = np.array(encoding.ids, TOKEN_ID).tobytes()
-        sizes = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(pretokens)) * TOKEN_ID.itemsize
-        return [packed[start:end] for start, end in pairwise(offsets_of(sizes).tolist())]
+        return ids
+
+    def _ask_library(self, pretoken: bytes) -> list[int]:
+        """A plain word needs no more splitting, so it goes straight to the library's model, at a third of the cost."""
+        text = pretoken.decode()
+        if self._splittable and _PLAIN_WORD.fullmatch(text) and pretoken not in self._added_tokens:
+            return [token.id for token in self._model.tokenize(pretoken.decode("latin-1").translate(_BYTE_SYMBOLS))]
+        return self._library.encode(text, add_special_tokens=False).ids
+
+
+def _classify(data: np.ndarray) -> np.ndarray:
+    """The class of each byte of valid UTF-8. Both bytes of a known two-byte letter count as letters."""
+    classes = np.frombuffer(bytearray(data).translate(_BYTE_CLASSES), np.uint8)
+    leads = np.flatnonzero(data >> 5 == 0b110)
+    letters = leads[_IS_LETTER[(data[leads] & 0x1F).astype(np.int32) << 6 | data[leads + 1] & 0x3F]]
+    classes[letters] = classes[letters + 1] = _LETTER
+    return classes
 
 
 def _splits_at_byte_level(settings: dict) -> bool:

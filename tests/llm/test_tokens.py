@@ -46,6 +46,11 @@ def test_encoding_by_pretokens_equals_the_library(tokenizer, library_ids, texts)
     assert [ids.tolist() for ids in tokenizer.encode(pa.array(texts))] == list(map(library_ids, texts))
 
 
+def test_every_character_up_to_the_cjk_blocks_splits_like_the_library(tokenizer, library_ids):
+    texts = [f"a{char}b {char}1{char}.{char}'s \n{char}" for char in map(chr, range(0x3100))]
+    assert [ids.tolist() for ids in tokenizer.encode(pa.array(texts))] == list(map(library_ids, texts))
+
+
 def test_an_overflowing_cache_changes_no_id(library_ids, monkeypatch):
     monkeypatch.setattr(pretokens, "CACHE_ENTRIES", 20)
     tokenizer = CachedTokenizer.load(queries.tokenizer_path())
