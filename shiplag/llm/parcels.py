@@ -26,7 +26,7 @@ def by_bucket(values: np.ndarray, buckets: np.ndarray) -> tuple[np.ndarray, list
     sizes = np.bincount(buckets.astype(np.int64))
     used = np.flatnonzero(sizes)
     order = np.argsort(buckets.astype(np.min_scalar_type(len(sizes))), kind="stable")
-    return used, np.split(values[order], np.cumsum(sizes[used]))[:-1]
+    return used, np.split(values.take(order), np.cumsum(sizes[used]))[:-1]
 
 
 def pack(values: np.ndarray, buckets: np.ndarray, kind: int) -> Columns:

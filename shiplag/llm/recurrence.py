@@ -13,7 +13,6 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shiplag.llm import parcels
 from shiplag.llm.joins import ROW_KEY
@@ -22,6 +21,7 @@ from shiplag.llm.workers import Columns, map_partitions
 PLACE = np.dtype([("id_hash", "<i8"), ("text_hash", "<i8"), ("position", "<i4")])
 
 _ASKING, _PROBE, _SETTLED = range(3)
+_GATHERED_BYTES = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -41,8 +41,7 @@ class Recurrence:
         settled = counts[inverse] > 1
         questions = np.rec.fromarrays([hashes[~settled].astype(self.sent), places[~settled]], self._question)
         yield parcels.pack(questions, self._bucket_of(hashes[~settled]), _ASKING)
-        answers = places[settled]
-        yield parcels.pack(answers, (answers["id_hash"] ^ answers["text_hash"]) % self.buckets, _SETTLED)
+        yield self._to_documents(places[settled])
         yield self.probe(distinct[counts > 1])
 
     def probe(self, hashes: np.ndarray) -> Columns:
@@ -51,10 +50,14 @@ class Recurrence:
         return parcels.pack(distinct.astype(self.sent), self._bucket_of(distinct), _PROBE)
 
     def recurring_positions(self, sent_parcels: DataFrame) -> DataFrame:
-        """The row key and the `positions`, in no order, of each document with a recurring place."""
-        delivered = parcels.deliver(sent_parcels, self.buckets)
-        found = map_partitions(delivered, self._answer, "id_hash bigint, text_hash bigint, positions array<int>")
-        return found.groupBy(*ROW_KEY).agg(F.flatten(F.collect_set("positions")).alias("positions"))
+        """The row key and the ascending `positions` of each document with a recurring place."""
+        answers = map_partitions(parcels.deliver(sent_parcels, self.buckets), self._answer, parcels.PARCELS)
+        schema = "id_hash bigint, text_hash bigint, positions array<int>"
+        return map_partitions(parcels.deliver(answers, self.buckets), _per_document, schema)
+
+    def _to_documents(self, places: np.ndarray) -> Columns:
+        """Parcels that bring the recurring places of each document together in one bucket."""
+        return parcels.pack(places, (places["id_hash"] ^ places["text_hash"]) % self.buckets, _SETTLED)
 
     def _bucket_of(self, hashes: np.ndarray) -> np.ndarray:
         step = hashes.itemsize // 4
@@ -70,17 +73,35 @@ class Recurrence:
                 questions = np.frombuffer(b"".join(contents), self._question)
                 asked, inverse, counts = np.unique(questions["hash"], return_inverse=True, return_counts=True)
             elif kind == _SETTLED:
-                yield from (_per_document(np.frombuffer(content, PLACE)) for content in contents)
+                yield from (self._to_documents(np.frombuffer(content, PLACE)) for content in contents)
             elif len(asked):
                 for probes in (np.frombuffer(content, self.sent) for content in contents):
                     nearest = np.minimum(np.searchsorted(asked, probes), len(asked) - 1)
                     counts[nearest[asked[nearest] == probes]] += 1
-        yield _per_document(questions["place"][counts[inverse] > 1])
+        yield self._to_documents(questions["place"][counts[inverse] > 1])
+
+
+def _per_document(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+    """Repeated rows report the same places again, so they are weeded out whenever what is held has doubled."""
+    places, arrived = np.empty(0, PLACE), bytearray()
+    for _, content in parcels.unpack(batches):
+        arrived += content
+        if len(arrived) > max(places.nbytes, _GATHERED_BYTES):
+            places, arrived = _distinct(places, arrived), bytearray()
+    places = _distinct(places, arrived)
+    starts = np.flatnonzero(_differs_from_previous(places, ROW_KEY))
+    positions = pa.ListArray.from_arrays(np.append(starts, len(places)), np.ascontiguousarray(places["position"]))
+    yield places["id_hash"][starts], places["text_hash"][starts], positions
 
 
-def _per_document(places: np.ndarray) -> Columns:
-    """One row for each run of places in the same document."""
-    keys = places[ROW_KEY]
-    starts = np.flatnonzero(np.append(len(places) > 0, keys[1:] != keys[:-1]))
-    positions = pa.ListArray.from_arrays(np.append(starts, len(places)), np.ascontiguousarray(places["position"]))
-    return places["id_hash"][starts], places["text_hash"][starts], positions
+def _distinct(places: np.ndarray, arrived: bytearray) -> np.ndarray:
+    both = np.concatenate([places, np.frombuffer(arrived, PLACE)])
+    ordered = both.take(np.lexsort([both[name] for name in reversed(PLACE.names)]))
+    return ordered.compress(_differs_from_previous(ordered, PLACE.names))
+
+
+def _differs_from_previous(places: np.ndarray, fields: Iterable[str]) -> np.ndarray:
+    differs = np.arange(len(places)) == 0
+    for name in fields:
+        differs[1:] |= places[name][1:] != places[name][:-1]
+    return differs
