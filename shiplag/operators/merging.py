@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shiplag.functions.columns import named
 from shiplag.operators.lookup import join_groups
+from shiplag.runtime import broadcast_limit, estimated_bytes
 from shiplag.schemas import ARRIVAL, ORDER_ID
 
 
@@ -34,14 +35,16 @@ def upsert(
 ) -> DataFrame:
     """`keep_latest` over both tables, given that `stored` already has one row per key.
 
-    Stored rows whose key has no change pass straight through. While the changed keys are few enough for
-    Spark to broadcast, the stored table is therefore not shuffled at all.
+    While the changed keys are within Spark's broadcast limit, stored rows without a change pass straight
+    through and are never shuffled. Beyond it, the stored table is read once and shuffled once.
     """
     if not set(keys) <= set(changes.columns):
         return append_by_name(stored, changes)
     if not set(keys) <= set(stored.columns):
         return append_by_name(stored, keep_latest(changes, keys, arrival))
-    changed_keys = changes.select(*keys).distinct()
+    if estimated_bytes(changes.select(*keys)) > broadcast_limit(changes.sparkSession):
+        return keep_latest(append_by_name(stored, changes), keys, arrival)
+    changed_keys = F.broadcast(changes.select(*keys).distinct())
     untouched = join_groups(stored, changed_keys, keys, "left_anti")
     contested = join_groups(stored, changed_keys, keys, "left_semi")
     return append_by_name(untouched, keep_latest(append_by_name(contested, changes), keys, arrival))

@@ -45,6 +45,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's `spark.sql.autoBroadcastJoinThreshold` in bytes; negative if broadcasts are off."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
 def results_in_order(spark: SparkSession, tasks: Iterable[Callable[[], Result]], threads: int) -> Iterator[Result]:
     """Submit independent Spark actions side by side, and yield each result while the later ones still run."""
     with ThreadPoolExecutor(threads) as pool:

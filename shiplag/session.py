@@ -4,6 +4,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Streaming state grows with the data, so stateful jobs keep it on disk rather than on the heap, in any session.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # Results do not depend on these settings; they only affect speed and housekeeping.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -11,16 +19,11 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs the next aggregation a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streaming state grows with the data, so it belongs on disk rather than on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # An update runs more distinct plans than the default cache of 100 compiled classes holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # HotSpot never compiles a method above 8,000 bytes, which makes a wide stage several times slower.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # No code is shipped to the executors, so they need no class loader per session.
+    # No JVM code is shipped to the executors, so they need no class loader per session.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",

@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +33,7 @@ class UpsertTable:
     keys: Sequence[str] = (ORDER_ID,)
     arrival: Sequence[str] = ARRIVAL
     sort_by: Sequence[str] = ()
+    _created: dict[int, str] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def read(self, step: int | None = None, columns: Sequence[str] | None = None) -> DataFrame | None:
         """The table as of `step` (default: the last one), or None before its first merge.
@@ -47,6 +48,11 @@ class UpsertTable:
             parts = [part.drop(*set(part.columns) - {*columns, *self.keys, *self.arrival}) for part in parts]
         return self._combine(*parts)
 
+    def preview(self, rows: DataFrame, step: int) -> DataFrame:
+        """The table as of `step` with `rows` upserted, in one merge and without storing anything."""
+        parts = map(self.spark.read.parquet, self._folders(step))
+        return self._combine(*parts, keep_latest(rows, self.keys, self.arrival))
+
     def merge(self, rows: DataFrame, step: int, rewrite: bool = False) -> None:
         """Upsert `rows`, aligning columns by name. With `rewrite`, the result is stored as a new snapshot."""
         if files.exists(self.spark, f"{self.path}/{step:010d}-*/_SUCCESS"):
@@ -58,8 +64,24 @@ class UpsertTable:
         order = [F.asc_nulls_last(name) for name in self.sort_by if name in merged.columns]
         if order:
             merged = merged.orderBy(*order)
-        writer = merged.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.path}/{step:010d}-{kind}", mode="overwrite")
+        folder = f"{self.path}/{step:010d}-{kind}"
+        merged.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder, mode="overwrite")
+        self._created[step] = folder
+
+    def retire(self, step: int) -> None:
+        """Remove the folders that this object wrote and that no read from `step` on needs.
+
+        Folders of earlier runs are never removed. `superseded` lists those that can go.
+        """
+        superseded = set(map(files.base_name, self.superseded(step)))
+        for own_step, folder in list(self._created.items()):
+            if files.base_name(folder) in superseded:
+                files.remove_own_folder(self.spark, self._created.pop(own_step))
+
+    def superseded(self, step: int) -> list[str]:
+        """The finished folders that no read from `step` on needs."""
+        needed = self._folders(step)
+        return [found["folder"] for found in self._finished(step) if found["folder"] not in needed]
 
     def last_step(self) -> int | None:
         """The highest finished step, or None before the first."""
@@ -69,13 +91,15 @@ class UpsertTable:
     def _folders(self, step: int | None) -> list[str]:
         """The last finished snapshot up to `step`, followed by the finished changes since."""
         folders = []
-        for marker in files.matching(self.spark, f"{self.path}/*/_SUCCESS"):
-            found = _FINISHED_FOLDER.fullmatch(marker)
-            if found and (step is None or int(found["step"]) <= step):
-                still_needed = {"snapshot": [], "combined": folders[:1], "changes": folders}[found["kind"]]
-                folders = [*still_needed, found["folder"]]
+        for found in self._finished(step):
+            still_needed = {"snapshot": [], "combined": folders[:1], "changes": folders}[found["kind"]]
+            folders = [*still_needed, found["folder"]]
         return folders
 
+    def _finished(self, step: int | None) -> list[re.Match]:
+        markers = map(_FINISHED_FOLDER.fullmatch, files.matching(self.spark, f"{self.path}/*/_SUCCESS"))
+        return [found for found in markers if found and (step is None or int(found["step"]) <= step)]
+
     def _next_folder(self, folders: list[str]) -> tuple[str, list[str]]:
         """The kind of folder to write next, and which of the current ones it takes the place of."""
         sizes = [files.size(self.spark, folder) for folder in folders]

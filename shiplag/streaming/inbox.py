@@ -1,11 +1,14 @@
 """A folder of arriving Parquet files, read as a stream, and the ways to store what comes of it."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from shiplag.session import STATE_ON_DISK
 from shiplag.sources.upserts import UpsertTable
 
 
@@ -39,13 +42,16 @@ class Inbox:
             last_step = table.last_step()
             if last_step is None or last_step < micro_batch:
                 table.merge(changed_rows, micro_batch)
+                # Readers that began before this step keep their folders for one more.
+                table.retire(micro_batch - 1)
             elif last_step == micro_batch:
                 # A replay has nothing new to store, but Spark only rebuilds its state if the rows are computed.
                 changed_rows.write.format("noop").mode("append").save()
             else:
                 raise ValueError(f"{table.path} is ahead of {self.checkpoint}; the two must be kept together.")
 
-        return self.start(rows.writeStream.outputMode("update").foreachBatch(merge))
+        with _state_on_disk(rows.sparkSession):
+            return self.start(rows.writeStream.outputMode("update").foreachBatch(merge))
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         writer = writer.option("checkpointLocation", self.checkpoint)
@@ -54,3 +60,16 @@ class Inbox:
         query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
         return query
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started in the block keep their state in RocksDB, unless the session has made its own choice."""
+    unset = [key for key in STATE_ON_DISK if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, STATE_ON_DISK[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
