@@ -15,15 +15,15 @@ from pyspark.sql import functions as F
 from shiplag.operators.cleaning import Cleaning
 from shiplag.operators.drift import DRIFT_COLUMNS, compare_batches, feature_drift, target_drift
 from shiplag.operators.lookup import settle
-from shiplag.operators.merging import append_by_name, keep_latest, upsert
 from shiplag.operators.monitoring import RECORD_FIELDS
 from shiplag.operators.profiling import batch_profile, categorical_cardinality, class_distribution, numeric_summary
 from shiplag.operators.quality import column_checks, quality_report
-from shiplag.plans.workspace import BEFORE_FIRST_BATCH, Workspace
+from shiplag.plans.workspace import BEFORE_FIRST_BATCH, Tally, Workspace
 from shiplag.runtime import run_concurrently
 from shiplag.schemas import ARRIVAL, BATCH_NO, BOOLEAN, DOUBLE, INT, LONG, TEXT, struct_of
-from shiplag.sources.logs import as_log_lines
+from shiplag.sources.logs import as_one_entry
 from shiplag.sources.tables import read_batches, write_batches
+from shiplag.sources.upserts import UpsertTable
 
 _BATCH = [BATCH_NO]
 
@@ -50,15 +50,20 @@ _DRIFT_RECORD = struct_of(
 class Intake:
     """Batches that are stored and merged, but not yet committed."""
 
-    last_batch: int
+    batches: range
+    arrived: Tally
     cleaned: DataFrame
-    # The accumulated table as it was before them; None at the very start.
-    earlier: DataFrame | None
+    accumulated: UpsertTable
+
+    @property
+    def last_batch(self) -> int:
+        return self.batches[-1]
 
     def accumulated_after(self, batch_no: int) -> DataFrame:
         """The accumulated table as it stood once this batch was merged."""
-        arrived = self.cleaned.where(F.col(BATCH_NO) <= batch_no)
-        return keep_latest(arrived) if self.earlier is None else upsert(self.earlier, arrived)
+        if batch_no == self.last_batch:
+            return self.accumulated.read(batch_no)
+        return self.accumulated.preview(self.cleaned.where(F.col(BATCH_NO) <= batch_no), self.batches.start - 1)
 
 
 def run_intake(
@@ -70,17 +75,17 @@ def run_intake(
     """Take in up to `max_batches` pending batches (default: all) and return the last one's number, if any.
 
     A failed verdict is logged and blocks nothing. `before_commit` runs on the merged batches; if it fails,
-    they stay pending.
+    they stay pending. A row that is new but not above the last committed batch is an error.
     """
 
     def take_up_to(last_batch: int) -> int:
         intake = _take_in(workspace, feed, last_batch)
         if before_commit:
             before_commit(intake)
-        workspace.commit(last_batch)
+        workspace.commit(last_batch, workspace.committed_rows(intake.batches.start - 1).plus(intake.arrived))
         return last_batch
 
-    _reject_skipped_batches(workspace, feed)
+    _reject_late_rows(workspace, feed)
 
     # A run that stopped after its merge is first finished with the same batches, so that none is merged twice.
     merged = workspace.accumulated.last_step()
@@ -97,14 +102,14 @@ def run_intake(
 
 def _take_in(workspace: Workspace, feed: DataFrame, last_batch: int) -> Intake:
     """Every step but the commit, for the pending batches up to `last_batch`."""
-    committed = workspace.committed_batch()
+    batches = range(workspace.committed_batch() + 1, last_batch + 1)
     spark, rules = workspace.spark, workspace.settings.quality
 
     def store(rows: DataFrame, name: str) -> DataFrame:
         write_batches(rows, workspace.path(name))
-        return read_batches(spark, workspace.path(name), rows.schema, range(committed + 1, last_batch + 1))
+        return read_batches(spark, workspace.path(name), rows.schema, batches)
 
-    raw = store(feed.where(F.col(BATCH_NO).between(committed + 1, last_batch)), "raw")
+    raw = store(feed.where(F.col(BATCH_NO).between(batches.start, last_batch)), "raw")
     cleaning = Cleaning(raw, rules, _BATCH)
     profiles = {
         "numeric_summary": partial(numeric_summary, raw, _BATCH),
@@ -115,44 +120,37 @@ def _take_in(workspace: Workspace, feed: DataFrame, last_batch: int) -> Intake:
     }
 
     def store_profile(name: str) -> None:
-        write_batches(profiles[name](), workspace.path("profiles", name))
+        profiles[name]().write.parquet(workspace.path("profiles", name, f"run={batches.start}"), mode="overwrite")
 
     def clean_and_merge() -> DataFrame:
         # Removing repeats scatters the batches. Even ranges avoid both a file per task and batch, and a task per batch.
         cleaned = store(cleaning.rows().repartitionByRange(*ARRIVAL), "cleaned")
-        log = partial(_log_batches, workspace, cleaning, cleaned, committed)
+        log = partial(_log_batches, workspace, cleaning, cleaned, batches)
         run_concurrently(spark, [log, partial(workspace.accumulated.merge, cleaned, last_batch)])
         return cleaned
 
-    cleaned, *_ = run_concurrently(spark, [clean_and_merge, *[partial(store_profile, name) for name in profiles]])
-    return Intake(last_batch, cleaned, workspace.accumulated.read(committed))
-
+    steps = [clean_and_merge, partial(Tally.of, raw), *[partial(store_profile, name) for name in profiles]]
+    cleaned, arrived, *_ = run_concurrently(spark, steps)
+    return Intake(batches, arrived, cleaned, workspace.accumulated)
 
-def _reject_skipped_batches(workspace: Workspace, feed: DataFrame) -> None:
-    """Fail on a batch that turned up after a higher one was committed, rather than leave it out unnoticed."""
-    committed = workspace.committed_batch()
-    if committed == BEFORE_FIRST_BATCH:
-        return
-    old_batches = feed.select(BATCH_NO).where(F.col(BATCH_NO) <= committed).distinct()
-    skipped = old_batches.join(audit_history(workspace), BATCH_NO, "left_anti").first()
-    if skipped is not None:
-        raise ValueError(f"Batch {skipped[BATCH_NO]} arrived after batch {committed}; give it a higher number.")
 
+def _reject_late_rows(workspace: Workspace, feed: DataFrame) -> None:
+    """Fail if rows at or below the committed batch are not merely replays, rather than skip them unnoticed.
 
-def reject_late_rows(workspace: Workspace, arrivals: DataFrame) -> None:
-    """Fail if rows at or below the committed batch are not merely replays: the intake would skip them."""
+    A feed usually holds all of the old rows or none, which a tally shows without reading the stored batches.
+    """
     committed = workspace.committed_batch()
-    old = arrivals.select(*ARRIVAL).where(F.col(BATCH_NO) <= committed)
-    first_old_batch = old.agg(F.min(BATCH_NO)).first()[0]
-    if first_old_batch is None:
+    old = feed.select(*ARRIVAL).where(F.col(BATCH_NO) <= committed)
+    if committed == BEFORE_FIRST_BATCH or Tally.of(old) in (Tally(), workspace.committed_rows(committed)):
         return
-    stored = read_batches(workspace.spark, workspace.path("raw"), old.schema, range(first_old_batch, committed + 1))
+    replayed = range(old.agg(F.min(BATCH_NO)).first()[0], committed + 1)
+    stored = read_batches(workspace.spark, workspace.path("raw"), old.schema, replayed)
     late = old.join(stored, list(ARRIVAL), "left_anti").first()
     if late is not None:
-        raise ValueError(f"Rows of batch {late[BATCH_NO]} arrived after that batch, or a later one, was taken in.")
+        raise ValueError(f"Rows of batch {late[BATCH_NO]} arrived after batch {committed}; give them a higher number.")
 
 
-def _log_batches(workspace: Workspace, cleaning: Cleaning, cleaned: DataFrame, committed: int) -> None:
+def _log_batches(workspace: Workspace, cleaning: Cleaning, cleaned: DataFrame, batches: range) -> None:
     """Add each batch's records to the quality, drift and audit logs."""
     rules = workspace.settings.quality
     watched = [rules.target_column, *DRIFT_COLUMNS]
@@ -161,7 +159,7 @@ def _log_batches(workspace: Workspace, cleaning: Cleaning, cleaned: DataFrame, c
         [
             lambda: settle(quality_report(cleaning.records, rules, _BATCH)),
             lambda: settle(quality_report(cleaned, rules, _BATCH, cleaning.report)),
-            lambda: settle(compare_batches(cleaned, watched, workspace.accumulated.read(committed, watched))),
+            lambda: settle(compare_batches(cleaned, watched, workspace.accumulated.read(batches.start - 1, watched))),
         ],
     )
     quality = (
@@ -174,7 +172,7 @@ def _log_batches(workspace: Workspace, cleaning: Cleaning, cleaned: DataFrame, c
         "drift": _drift_records(comparison, rules.target_column),
         "stream": _audit_records(workspace, quality, comparison),
     }
-    workspace.log(append_by_name(*[as_log_lines(records, name) for name, records in logs.items()]))
+    workspace.log(as_one_entry(logs, batches))
 
 
 def _nested(report: DataFrame, name: str) -> DataFrame:
