@@ -41,6 +41,11 @@ def text_columns(rows: DataFrame, by: Sequence[str] = ()) -> list[str]:
     return record_columns(rows, by, T.StringType)
 
 
+def with_copies(rows: DataFrame) -> DataFrame:
+    """The rows with a number of copies, which is 1 unless they were already counted."""
+    return rows if COPIES in rows.columns else rows.withColumn(COPIES, F.lit(1))
+
+
 def without_nan(number: Column) -> Column:
     return F.nanvl(number, F.lit(None))
 

@@ -51,10 +51,14 @@ def fill_median(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
 
 
 class Cleaning:
-    """The cleaning of one table, each group on its own. Its parts share one pass over the repeats."""
+    """The cleaning of one table, each group on its own.
+
+    Repeats are removed once, into a checkpoint that all parts share. Rows that come from
+    `distinct_records` or `already_distinct` are used as they are, for callers that read them only once.
+    """
 
     def __init__(self, rows: DataFrame, rules: QualityRules = QualityRules(), by: Sequence[str] = ()):
-        self.records = checkpoint(distinct_records(rows, by))
+        self.records = rows if COPIES in rows.columns else checkpoint(distinct_records(rows, by))
         self._rules = rules
         self._by = list(by)
         self._columns = record_columns(rows, by)

@@ -17,6 +17,7 @@ from shiplag.functions.columns import (
     share,
     stack_columns,
     text_columns,
+    with_copies,
 )
 from shiplag.functions.temporal import as_timestamp
 from shiplag.operators.lookup import join_groups, join_lookup, settle
@@ -80,6 +81,11 @@ def missing_ratio(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per group and record column: `null_count` and `missing_ratio`. Empty input gives no rows."""
     columns = record_columns(rows, by)
     counted = already_distinct(rows).groupBy(*by).agg(count_rows().alias("_rows"), null_counts(columns).alias("_nulls"))
+    return missing_ratio_from_counts(counted, columns, by)
+
+
+def missing_ratio_from_counts(counted: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """`missing_ratio` from each group's number of `_rows` and its `null_counts`, named `_nulls`."""
     per_column = F.explode(F.map_from_arrays(constant_array(columns, "string"), "_nulls"))
     return (
         counted.where(F.col("_rows") > 0)
@@ -108,8 +114,15 @@ def batch_profile(rows: DataFrame, by: Sequence[str] = (), time_column: str = PU
 
 def column_moments(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per group and column: count, mean, sample standard deviation and extremes of its values."""
-    values = stack_columns(rows, columns, "double", by)
-    summaries = values.groupBy(*by, "column_name").agg(*moments.summarise(F.col("value")))
+    value = F.col("value")
+    if COPIES in rows.columns:
+        alike = {"value_count": F.when(value.isNotNull(), F.col(COPIES)).otherwise(0), "squares": F.lit(0.0)}
+        alike |= dict.fromkeys(["mean_value", "min_value", "max_value"], value)
+        counted = stack_columns(rows, columns, "double", [*by, COPIES]).withColumns(alike)
+        summaries = counted.groupBy(*by, "column_name").agg(*moments.pool())
+    else:
+        values = stack_columns(rows, columns, "double", by)
+        summaries = values.groupBy(*by, "column_name").agg(*moments.summarise(value))
     return summaries.withColumn("std_value", moments.sample_deviation()).drop("squares")
 
 
@@ -181,6 +194,6 @@ def approx_cardinality(rows: DataFrame, group: str, precision_bits: int = 14) ->
 def class_distribution(rows: DataFrame, by: Sequence[str] = (), target: str = LABEL) -> DataFrame:
     """Per group and label value, as text: `row_count` and `share`. Missing labels form the class 'null'."""
     label = F.coalesce(named(target).cast("string"), F.lit("null")).alias("target_value")
-    classes = settle(nan_to_null(rows).groupBy(*by, label).agg(F.count("*").alias("row_count")))
+    classes = settle(already_distinct(rows).groupBy(*by, label).agg(count_rows().alias("row_count")))
     totals = classes.groupBy(*by).agg(F.sum("row_count").alias("_total"))
     return join_lookup(classes, totals, by).withColumn("share", F.col("row_count") / F.col("_total")).drop("_total")

@@ -12,7 +12,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiplag.functions.columns import stack_columns
+from shiplag.functions.columns import COPIES, stack_columns, with_copies
 from shiplag.operators.lookup import join_lookup, settle
 
 # A cell with at most this many rows is resolved by sorting its distinct values.
@@ -31,7 +31,8 @@ def exact_quantiles(
 ) -> DataFrame:
     """Linearly interpolated quantiles: `by`, `column_name`, `value_count` and one column per probability.
 
-    Null and NaN are skipped. A column without values in a group gets no row there.
+    Null and NaN are skipped. A column without values in a group gets no row there. Rows that were
+    already counted stand for their number of copies.
     """
     keys, wanted = [*by, "column_name"], probabilities.values()
     counted = _count_cells(_values(rows, columns, by), [*keys, "_magnitude"]).withColumns(
@@ -67,7 +68,7 @@ def _values(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataF
     """Every value with its `_magnitude`, which rises with the value and names its first-pass cell."""
     value = F.col("value")
     magnitude = F.signum(value) * F.rint((F.log(F.abs(value)) - _LOG_OF_SMALLEST_DOUBLE) * CELLS_PER_LOG_UNIT)
-    present = stack_columns(rows, columns, "double", by).where(value.isNotNull())
+    present = stack_columns(with_copies(rows), columns, "double", [*by, COPIES]).where(value.isNotNull())
     return present.withColumn("_magnitude", F.coalesce(magnitude, F.lit(0.0)))
 
 
@@ -80,7 +81,7 @@ def _largest_open_cells(cells: DataFrame) -> dict[str, int]:
 
 def _count_cells(values: DataFrame, cell: Sequence[str | Column]) -> DataFrame:
     return values.groupBy(*cell).agg(
-        F.count("*").alias("_rows"), F.min("value").alias("_low"), F.max("value").alias("_high")
+        F.sum(COPIES).alias("_rows"), F.min("value").alias("_low"), F.max("value").alias("_high")
     )
 
 

@@ -118,7 +118,7 @@ def drop_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_sparse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoring requests without their mostly empty columns."""
     requests = load_table(spark, data_dir, "scoring_requests")
-    return cleaning.Cleaning(requests).drop_sparse_columns(nan_to_null(requests))
+    return cleaning.Cleaning(profiling.already_distinct(requests)).drop_sparse_columns(nan_to_null(requests))
 
 
 def fill_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +142,8 @@ def clean_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What cleaning does to each batch."""
-    return lists_as_text(cleaning.Cleaning(_feed(spark, data_dir), by=BY_BATCH).report)
+    records = profiling.distinct_records(_feed(spark, data_dir), BY_BATCH)
+    return lists_as_text(cleaning.Cleaning(records, by=BY_BATCH).report)
 
 
 def post_clean_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,9 +196,15 @@ def upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def accumulated_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored training table: all batches cleaned, the last-arrived row of each order, in time order."""
+    """The stored training table: all batches cleaned, the last-arrived row of each order, in time order.
+
+    It is stored from the older batches first, and then replaced by the table that includes the newest.
+    """
     table = Workspace(spark, scratch_folder(spark, "accumulated")).accumulated
-    table.merge(clean_batch(spark, data_dir), step=1, rewrite=True)
+    cleaned, newest = clean_batch(spark, data_dir), newest_batch(_feed(spark, data_dir))
+    table.merge(cleaned.where(F.col(BATCH_NO) < newest), step=1)
+    table.merge(cleaned.where(F.col(BATCH_NO) == newest), step=2, rewrite=True)
+    table.retire(step=2)
     return table.read()
 
 

@@ -51,7 +51,8 @@ def histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def density_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smooth curve over each histogram."""
-    return exploration.density_curve(_feed(spark, data_dir))
+    columns = exploration.DISTRIBUTION_COLUMNS
+    return exploration.density_curve(exploration.ValueCounts(_feed(spark, data_dir), columns).of(columns))
 
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,3 +83,24 @@ def test_a_small_upsert_shuffles_only_the_contested_rows(spark, tmp_path):
     assert joins == [("BroadcastHashJoin", "LeftAnti"), ("BroadcastHashJoin", "LeftSemi")]
     above_the_untouched_rows = plan_of(stored.read()).partition("FileScan")[0]
     assert "Exchange" not in above_the_untouched_rows
+
+
+def test_a_large_upsert_reads_and_shuffles_the_snapshot_once(spark, tmp_path, session_setting):
+    stored = UpsertTable(spark, str(tmp_path))
+    stored.merge(feed_of(spark, map(order, range(100))), step=1)
+    stored.merge(feed_of(spark, [order(1, 2)]), step=2)
+    session_setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session_setting("spark.sql.maxMetadataStringLength", "10000")
+    plan = plan_of(stored.read())
+    assert (plan.count("-snapshot"), plan.count("Exchange"), plan.count("Join")) == (1, 1, 0)
+    assert stored.read().where("batch_no = 1").count() == 99
+
+
+def test_the_exploration_report_scans_the_feed_three_times(spark, executed_plans):
+    exploration.eda_report(spark, data_dir("sf0.001"))
+    assert sum(plan.count("FileScan parquet") for plan in executed_plans) == 3
+
+
+def test_dropping_sparse_columns_does_not_shuffle_the_rows(spark, executed_plans):
+    batches.drop_sparse_columns(spark, data_dir("sf0.001")).collect()
+    assert not any("hashpartitioning" in plan or "ExistingRDD" in plan for plan in executed_plans)
