@@ -8,7 +8,6 @@ from pyspark.sql import types as T
 
 from shiplag.functions.columns import constant_array, named, nan_to_null, text_columns
 from shiplag.functions.temporal import EXACT_TIME_FORMAT, parse_timestamp
-from shiplag.runtime import estimated_bytes
 from shiplag.schemas import BOOLEAN, DOUBLE, LONG, TEXT, TIME
 from shiplag.sources import files
 
@@ -34,27 +33,34 @@ MISSING_MARKERS = (
     "-1.#QNAN",
 )
 
-# A larger file is split between tasks, if it can be.
-MAX_UNSPLIT_BYTES = 64 * 2**20
-
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
-_WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+# Left to detect the separator, the parser would pick one per file and rewrite it between quotes too.
+_WHOLE_FILES = {"multiLine": True, "lineSep": "\n"}
+_UNEVEN_LINE = "_uneven_line"
 _EXPORT_FORMAT = {"header": True, "escape": '"', "timestampNTZFormat": EXACT_TIME_FORMAT}
 _DECIMAL_NUMBER = r"^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*$"
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: T.StructType | None = None, time_columns: Collection[str] = ()
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType | None = None,
+    time_columns: Collection[str] = (),
+    multiline: bool = True,
 ) -> DataFrame:
     """Read a CSV file, or a folder of files with the same header, into typed columns.
 
     The header decides which columns there are and in what order. `schema` and `time_columns` only
     give types by name, and may name columns that the file lacks. Other columns stay text, or get an
     inferred type if there is no `schema`. Empty fields, `MISSING_MARKERS` and invalid times become
-    null. A malformed number, or a file with another header, is an error.
+    null. Records end in LF or CRLF, in any mixture, and blank lines are skipped. A malformed number,
+    a record with too few or too many fields, or a file with another header is an error.
+
+    `multiline` declares whether fields may hold line breaks. Without it, files of any size are split
+    between tasks. With it, each file is read by one task and quoted bytes are kept as they are, except
+    that a lone CR at the very end of a record always counts as part of the line ending.
     """
     files.require(spark, path, "CSV input")
-    fields = spark.read.csv(path, header=True, escape='"', multiLine=_is_read_whole(spark, path), enforceSchema=False)
+    fields = _read_fields(spark, path, multiline)
     missing = _missing_texts()
     if schema is None:
         types = _infer_types(fields, [name for name in fields.columns if name not in time_columns], missing)
@@ -76,9 +82,10 @@ def write_csv(rows: DataFrame, path: str) -> None:
     writer.csv(path, "overwrite", emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
-def read_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_export(spark: SparkSession, path: str, schema: T.StructType, multiline: bool = True) -> DataFrame:
     """Read back what `write_csv` wrote. Only empty fields are missing there; text such as 'NA' stays text."""
-    return spark.read.options(**_EXPORT_FORMAT).csv(path, schema, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    reader = spark.read.options(**_EXPORT_FORMAT)
+    return reader.csv(path, schema, multiLine=multiline, enforceSchema=False, mode="FAILFAST")
 
 
 def markers_to_null(rows: DataFrame) -> DataFrame:
@@ -87,17 +94,30 @@ def markers_to_null(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: _present(name, missing) for name in text_columns(rows)})
 
 
-def _is_read_whole(spark: SparkSession, path: str) -> bool:
-    """Whether each file goes to one task, which is the only way that Spark reads line breaks inside fields.
-
-    Large files are first scanned as plain lines. If every line is a whole record, they can be split.
-    """
-    lines = spark.read.text(path)
-    if estimated_bytes(lines) <= MAX_UNSPLIT_BYTES:
-        return True
-    if spark.read.format("binaryFile").load(path).where(F.col("length") > MAX_UNSPLIT_BYTES).isEmpty():
-        return True
-    return not lines.where(F.col("value").contains('"') & ~F.col("value").rlike(_WHOLE_RECORD)).isEmpty()
+def _read_fields(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
+    """Every field as text. Pruning columns in the parser would hide records with the wrong number of fields."""
+    layout = _WHOLE_FILES if multiline else {}
+    reader = spark.read.options(header=True, escape='"', enforceSchema=False, columnPruning=False, **layout)
+    header = reader.csv(path).schema
+    with_raw_line = T.StructType([*header, T.StructField(_UNEVEN_LINE, TEXT)])
+    records = reader.csv(path, with_raw_line, columnNameOfCorruptRecord=_UNEVEN_LINE)
+
+    first, *others = map(named, header.names)
+    is_blank = F.coalesce(*others, F.lit(None)).isNull() & F.coalesce(first, F.lit("")).rlike(r"\A[\x00-\x20]*\z")
+    advice = "" if multiline else " (if fields hold line breaks, declare it as multiline)"
+    complaint = F.concat(F.lit(f"{path} has a record with the wrong number of fields{advice}: "), _UNEVEN_LINE)
+    is_record = F.when(F.isnull(_UNEVEN_LINE), True).when(is_blank, False).otherwise(F.raise_error(complaint))
+    fields = records.where(is_record).drop(_UNEVEN_LINE)
+    return _without_carriage_returns(fields) if multiline else fields
+
+
+def _without_carriage_returns(fields: DataFrame) -> DataFrame:
+    """Drop the CR that a CRLF leaves on an unquoted last field. A field with other breaks or a comma was quoted."""
+    name = fields.columns[-1]
+    last = named(name)
+    ended_line = last.endswith("\r") & last.rlike(r'\A(?!")[^,\r\n]*\r\z')
+    trimmed = F.when(ended_line, F.left(last, F.length(last) - 1)).otherwise(last)
+    return fields.withColumn(name, trimmed).withColumnRenamed(name, name.removesuffix("\r"))
 
 
 def _missing_texts() -> Column:
