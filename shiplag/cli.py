@@ -3,12 +3,12 @@
 import argparse
 import sys
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import functions as F
 
-from shiplag.plans.explore import run_exploration
 from shiplag.plans.intake import audit_history, run_intake
-from shiplag.plans.lifecycle import prepare_feed, run_lifecycle, summarise
+from shiplag.plans.lifecycle import explore, prepare_feed, run_lifecycle, summarise
 from shiplag.plans.score import run_scoring
 from shiplag.plans.update import run_update
 from shiplag.plans.version_logs import version_history
@@ -17,7 +17,7 @@ from shiplag.schemas import BATCH_NO, SHOP_EXPORTS
 from shiplag.session import build_session
 from shiplag.settings import Settings, load_settings
 from shiplag.sources.csv import write_csv
-from shiplag.sources.tables import read_order_records
+from shiplag.sources.tables import CsvExports, read_order_records
 from shiplag.streaming.inbox import Inbox
 from shiplag.streaming.orders import retrain_on_batches, take_in_batches
 
@@ -37,15 +37,14 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _prepare(workspace: Workspace, arguments: argparse.Namespace) -> None:
-    """Build the labelled order table from the shop's CSV exports and cut it into batches."""
-    prepare_feed(workspace, arguments.exports, dict(arguments.file), arguments.mask_rate)
+    """Build the labelled order table from the shop's CSV exports and cut its new orders into batches."""
+    prepare_feed(workspace, _exports(arguments), arguments.mask_rate)
     print(workspace.feed_path)
 
 
 def _explore(workspace: Workspace, arguments: argparse.Namespace) -> None:
     """Write the exploration report."""
-    source, report_dir = arguments.source or workspace.feed_path, workspace.report_path("exploration")
-    figures = run_exploration(workspace.spark, source, report_dir, arguments.report_name, arguments.top_segments)
+    figures = explore(workspace, arguments.source, arguments.report_name, arguments.top_segments)
     figures.orderBy("section", "figure").show(ROWS_SHOWN, truncate=False)
 
 
@@ -72,7 +71,7 @@ def _follow(workspace: Workspace, arguments: argparse.Namespace) -> None:
 
 def _score(workspace: Workspace, arguments: argparse.Namespace) -> None:
     """Predict long deliveries for a CSV file of orders, with the best model version."""
-    print(run_scoring(workspace, arguments.requests).path)
+    print(run_scoring(workspace, arguments.requests, multiline=not arguments.single_line).path)
 
 
 def _summary(workspace: Workspace, arguments: argparse.Namespace) -> None:
@@ -91,7 +90,11 @@ def _export(workspace: Workspace, arguments: argparse.Namespace) -> None:
 
 def _lifecycle(workspace: Workspace, arguments: argparse.Namespace) -> None:
     """Prepare, explore, update on every batch, score and summarise."""
-    run_lifecycle(workspace, arguments.exports, arguments.requests).summary.show(truncate=False, vertical=True)
+    run_lifecycle(workspace, _exports(arguments), arguments.requests).summary.show(truncate=False, vertical=True)
+
+
+def _exports(arguments: argparse.Namespace) -> CsvExports:
+    return CsvExports(arguments.exports, dict(arguments.file), arguments.multiline)
 
 
 def _file_name(text: str) -> tuple[str, str]:
@@ -101,6 +104,13 @@ def _file_name(text: str) -> tuple[str, str]:
     return table, name
 
 
+def _add_export_arguments(command: argparse.ArgumentParser) -> None:
+    command.add_argument("exports", help="folder with the seven CSV exports")
+    repeatable = partial(command.add_argument, action="append", default=[])
+    repeatable("--file", type=_file_name, metavar="TABLE=NAME", help="an export's own file name")
+    repeatable("--multiline", choices=SHOP_EXPORTS, metavar="TABLE", help="an export whose fields may hold line breaks")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shiplag", description="Order analytics and long-delivery prediction.")
     commands = parser.add_subparsers(required=True)
@@ -113,10 +123,7 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     prepare = command("prepare", _prepare)
-    prepare.add_argument("exports", help="folder with the seven CSV exports")
-    prepare.add_argument(
-        "--file", type=_file_name, action="append", default=[], metavar="TABLE=NAME", help="an export's own file name"
-    )
+    _add_export_arguments(prepare)
     prepare.add_argument("--mask-rate", type=float, default=0.0, help="share of some columns to blank at random")
 
     explore = command("explore", _explore)
@@ -134,6 +141,7 @@ def _parser() -> argparse.ArgumentParser:
 
     score = command("score", _score)
     score.add_argument("requests", help="CSV file or folder to score")
+    score.add_argument("--single-line", action="store_true", help="no field holds a line break, so files can be split")
 
     summary = command("summary", _summary)
     summary.add_argument("--history", help="logs to read instead of the workspace's")
@@ -142,7 +150,7 @@ def _parser() -> argparse.ArgumentParser:
     command("export", _export)
 
     lifecycle = command("lifecycle", _lifecycle)
-    lifecycle.add_argument("exports", help="folder with the seven CSV exports")
+    _add_export_arguments(lifecycle)
     lifecycle.add_argument("requests", help="CSV file or folder to score")
 
     for takes_batches in (update, follow):

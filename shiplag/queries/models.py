@@ -11,17 +11,17 @@ from shiplag.ml.scoring import best_model, with_predictions
 from shiplag.operators import mart
 from shiplag.operators.merging import keep_latest
 from shiplag.operators.ordering import ROW_IDX, expanding_folds, time_index, with_fold_roles
-from shiplag.operators.quantiles import exact_quantile
 from shiplag.plans.intake import audit_history, run_intake
+from shiplag.plans.score import score_file
 from shiplag.plans.update import run_update
 from shiplag.plans.version_logs import version_history
 from shiplag.plans.versions import refit, register_version
 from shiplag.plans.workspace import Workspace
 from shiplag.queries.batches import clean_batch, newest_batch
 from shiplag.runtime import checkpoint, scratch_folder
-from shiplag.schemas import BATCH_NO, DELIVERY_TIME, DURATION, LABEL, ORDER_ID, PURCHASE_TIME, ROW_ID
-from shiplag.sources.csv import markers_to_null
-from shiplag.sources.tables import load_exports, load_table
+from shiplag.schemas import BATCH_NO, DELIVERY_TIME, LABEL, ORDER_ID, PURCHASE_TIME, ROW_ID
+from shiplag.sources.csv import write_csv
+from shiplag.sources.tables import load_exports, load_table, table_path
 
 # The models that are trained where no search chooses one.
 STANDARD_TREE = Tree(max_depth=8, min_samples_leaf=10, class_weight=BALANCED)
@@ -107,7 +107,7 @@ def train_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of a class-balanced regression that predicts long deliveries."""
     with training.training_set(_feed(spark, data_dir)) as rows:
-        return training.fit_regression(rows, STANDARD_REGRESSION).coefficient_table(spark)
+        return training.fit(rows, STANDARD_REGRESSION).coefficient_table(spark)
 
 
 def cross_validate_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,16 +139,21 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_open_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions for the undelivered orders, by a regression trained on the delivered ones."""
+    delivered = checkpoint(mart.order_mart(load_exports(spark, data_dir, markers=True)))
+    with training.training_set(delivered) as rows:
+        model = training.fit(rows, STANDARD_REGRESSION)
     exports = load_exports(spark, data_dir)
-    orders = checkpoint(mart.assemble_orders(exports.shop_orders, exports, keep=[DELIVERY_TIME]))
-    delivered = markers_to_null(mart.valid_deliveries(orders))
-    threshold = exact_quantile(delivered, DURATION, mart.LONG_DELIVERY_QUANTILE)
-    with training.training_set(mart.label_above(delivered, threshold)) as rows:
-        model = training.fit_regression(rows, STANDARD_REGRESSION)
-    open_orders = orders.where(F.col(DELIVERY_TIME).isNull())
+    open_orders = mart.assemble_orders(exports.shop_orders.where(F.col(DELIVERY_TIME).isNull()), exports)
     return with_predictions(open_orders, {"predict": model}).select(ORDER_ID, "order_status", "predict")
 
 
+def score_cleaned_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned batches, with their labels and fractional fills, exported as CSV and scored like any other file."""
+    folder = scratch_folder(spark, "cleaned-scores")
+    write_csv(clean_batch(spark, data_dir), f"{folder}/cleaned_batches.csv")
+    return score_file(spark, f"{folder}/cleaned_batches.csv", table_path(data_dir, "model_registry"), folder).rows
+
+
 def _continue_main_deployment(spark: SparkSession, data_dir: str) -> Workspace:
     workspace = Workspace(spark, scratch_folder(spark, "deployment"))
     workspace.import_registry(_registry(spark, data_dir))

@@ -1,6 +1,17 @@
 """The results of `queries.models` that need no fitting, stated in DuckDB SQL."""
 
-from shiplag.queries.common_sql import FEED, METRICS, NUMERIC_FEATURES, REQUESTS, TEXT_FEATURES, each, stacked
+from shiplag.queries.batches_sql import CLEAN_BATCH
+from shiplag.queries.common_sql import (
+    FEED,
+    METRICS,
+    NUMERIC_FEATURES,
+    REQUESTS,
+    TEXT_FEATURES,
+    TEXTS,
+    each,
+    stacked,
+    without_markers,
+)
 
 _TRAINING = f"{FEED}, training AS (SELECT *, 0 AS fold_no FROM feed WHERE is_long_delivery IN (0, 1))"
 
@@ -180,3 +191,9 @@ SELECT *, abs(importance) AS abs_importance,
     importance_rank <= 10 AS is_top_ten
 FROM importances
 """
+
+SCORE_CLEANED_BATCHES = f"""
+WITH RECURSIVE scanned AS (SELECT * REPLACE ({without_markers(*TEXTS)}) FROM ({CLEAN_BATCH})),
+{prediction_steps(BEST_MODEL, "scanned", "row_id")}
+SELECT scanned.*, model_version, predict FROM scanned JOIN predictions USING (row_id)
+"""

@@ -85,6 +85,14 @@ SCORING_REQUESTS = struct_of(
     request_id=LONG, order_id=TEXT, order_purchase_timestamp=TEXT, **_FEATURES, order_note=TEXT
 )
 
+# Types for whichever of these columns a CSV file of orders has. Cleaning can fill any count with a fraction.
+ORDER_FILE = struct_of(
+    request_id=LONG,
+    row_id=LONG,
+    batch_no=INT,
+    **{field.name: DOUBLE if isinstance(field.dataType, T.NumericType) else field.dataType for field in ORDER_RECORD},
+)
+
 METRICS = struct_of(accuracy=DOUBLE, precision=DOUBLE, recall=DOUBLE, f1=DOUBLE)
 
 BUNDLE = struct_of(

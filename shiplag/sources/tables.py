@@ -1,6 +1,7 @@
 """Parquet tables, and the shop exports in either of their formats."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from shiplag.functions.columns import named, nan_to_null
 from shiplag.operators.lookup import local_table
 from shiplag.operators.mart import ShopExports
 from shiplag.runtime import checkpoint, run_concurrently
-from shiplag.schemas import BATCH_NO, ORDER_FEED, SHOP_EXPORTS, TABLES
+from shiplag.schemas import BATCH_NO, ORDER_FILE, SHOP_EXPORTS, TABLES
 from shiplag.sources import files
 from shiplag.sources.csv import markers_to_null, read_csv
 
@@ -36,7 +37,7 @@ def read_order_records(spark: SparkSession, path: str) -> DataFrame:
     """
     files.require(spark, path, "order records")
     if files.base_name(path).endswith(".csv"):
-        return checkpoint(read_csv(spark, path, ORDER_FEED))
+        return checkpoint(read_csv(spark, path, ORDER_FILE))
     return spark.read.parquet(path)
 
 
@@ -46,11 +47,26 @@ def load_exports(spark: SparkSession, data_dir: str, markers: bool = False) -> S
     return ShopExports(**{name: markers_to_null(table) if markers else table for name, table in tables.items()})
 
 
-def read_csv_exports(spark: SparkSession, folder: str, file_names: Mapping[str, str] | None = None) -> ShopExports:
-    """The seven shop exports from `<name>.csv`, or from `file_names`. A missing one is an error."""
-    names = {name: f"{name}.csv" for name in SHOP_EXPORTS} | dict(file_names or {})
-    reads = [partial(read_csv, spark, f"{folder}/{names[name]}", schema) for name, schema in SHOP_EXPORTS.items()]
-    return ShopExports(**dict(zip(SHOP_EXPORTS, run_concurrently(spark, reads))))
+@dataclass(frozen=True)
+class CsvExports:
+    """The seven shop exports in a folder, each called `<name>.csv` unless `file_names` says otherwise.
+
+    Their files are split between tasks, except those of the `multiline` tables, whose fields may hold line breaks.
+    """
+
+    folder: str
+    file_names: Mapping[str, str] = field(default_factory=dict)
+    multiline: Collection[str] = ()
+
+    def read(self, spark: SparkSession) -> ShopExports:
+        """The exports as typed tables. A missing one is an error."""
+
+        def read_one(name: str) -> DataFrame:
+            path = f"{self.folder}/{self.file_names.get(name, f'{name}.csv')}"
+            return read_csv(spark, path, SHOP_EXPORTS[name], multiline=name in self.multiline)
+
+        tables = run_concurrently(spark, [partial(read_one, name) for name in SHOP_EXPORTS])
+        return ShopExports(**dict(zip(SHOP_EXPORTS, tables)))
 
 
 def write_batches(rows: DataFrame, path: str) -> None:

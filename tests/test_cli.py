@@ -1,10 +1,13 @@
+from pathlib import Path
+
 import pytest
 
 from shiplag.cli import main
 from shiplag.ml.candidates import Tree, expand_grid
 from shiplag.plans.summary import SUMMARY
+from shiplag.plans.workspace import Workspace
 from shiplag.schemas import SHOP_EXPORTS
-from shiplag.settings import load_settings
+from shiplag.settings import DEFAULT_GRID, load_settings
 from shiplag.sources.csv import read_csv, write_csv
 from shiplag.sources.tables import load_table
 from tests.support import data_dir
@@ -69,6 +72,33 @@ def test_the_jobs_run_one_after_another(spark, run, inputs, tmp_path, capsys):
     assert exported.count() == read_csv(spark, f"{tmp_path}/order_table.csv").count()
 
 
+def test_orders_added_to_the_exports_get_new_batches_and_none_is_lost(spark, run, inputs, tmp_path):
+    orders = load_table(spark, data_dir("sf0.001"), "shop_orders")
+    write_csv(orders.where("month(order_purchase_timestamp) <= 4"), f"{inputs}/some_orders.csv")
+    accumulated = Workspace(spark, str(tmp_path)).accumulated
+
+    def batches_after_refresh(*options):
+        assert run("prepare", inputs, *options) == run("update", "--all", "--no-training") == 0
+        return dict(accumulated.read().select("order_id", "batch_no").collect())
+
+    first = batches_after_refresh("--file", "shop_orders=some_orders.csv", "--multiline", "products")
+    second = batches_after_refresh()
+
+    assert 0 < len(first) < 300 and first.items() < second.items()
+    assert set(second) == {row["order_id"] for row in read_csv(spark, f"{tmp_path}/order_table.csv").collect()}
+    assert min(batch_no for order_id, batch_no in second.items() if order_id not in first) == 2
+    assert batches_after_refresh() == second
+
+
+def test_the_library_example_in_the_readme_runs(spark, tmp_path, monkeypatch):
+    monkeypatch.setitem(DEFAULT_GRID, "decision_tree", {"max_depth": [2]})
+    load_table(spark, data_dir("sf0.001"), "order_feed").write.parquet(f"{tmp_path}/feed.parquet")
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    example = readme.partition("## Using the library")[2].partition("```python")[2].partition("```")[0]
+    assert "shop/feed.parquet" in example
+    exec(example.replace("shop/", f"{tmp_path}/"), {})
+
+
 def test_the_lifecycle_scores_with_the_best_version_that_it_trained(spark, run, inputs, tmp_path):
     assert run("lifecycle", inputs, inputs / "scoring_requests.csv") == 0
 
