@@ -61,7 +61,13 @@ class SearchSettings:
     folds: int = 4
     metric: str = "f1"
     seed: int = 42
-    # Each running fit caches its own copy of a fold, so lower these where a fold is large for the cluster.
+    # Columns that must not become features, besides the identifiers and give-aways that are known.
+    drop_columns: Sequence[str] = ()
+    # A regression, on a fold or to be kept, stops when its objective can only fall by about this share of itself.
+    tolerance: float = 1e-9
+    # The thresholds that a tree tries for each numeric feature.
+    tree_bins: int = 256
+    # Fits running at once, over all searches. Each tree caches its fold, so lower this where folds are large.
     concurrent_fits: int = 8
     concurrent_searches: int = 3
 

@@ -5,8 +5,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 
+from shiplag.ml.candidates import Candidate, Tree
 from shiplag.queries.common_sql import NUMERIC_FEATURES, TEXT_FEATURES
 
+LABEL = "is_long_delivery"
+TIME_ORDER = "order_purchase_timestamp NULLS LAST, row_id"
+
 
 def encode(training: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
     """The feature matrix of `rows`, by fills and categories learned from `training`."""
@@ -85,3 +89,22 @@ def tree_predictions(leaves: Iterator[tuple[tuple, float, float]], x: np.ndarray
 
 def f1(predictions: np.ndarray, labels: np.ndarray) -> float:
     return 2 * np.sum(predictions & (labels == 1)) / max(1, predictions.sum() + labels.sum())
+
+
+def predict(candidate: Candidate, training: pd.DataFrame, rows: pd.DataFrame) -> np.ndarray:
+    """The predictions for `rows` of the candidate's exact fit."""
+    x, x_rows = encode(training, training).to_numpy(), encode(training, rows).to_numpy()
+    y = training[LABEL].to_numpy(int)
+    weights = class_weights(y, candidate.balanced)
+    if isinstance(candidate, Tree):
+        leaves = best_tree_leaves(x, y, weights, candidate.max_depth, candidate.min_samples_leaf)
+        return tree_predictions(leaves, x_rows)
+    terms = best_regression(x, y, weights, candidate.C)
+    return terms[0] + x_rows @ terms[1:] > 0
+
+
+def validation_f1(candidate: Candidate, rows: pd.DataFrame, folds: int = 4) -> float:
+    """The mean F1 of exact fits on expanding folds of rows in time order."""
+    size = len(rows) // (folds + 1)
+    splits = [(rows[:start], rows[start : start + size]) for start in range(len(rows) - folds * size, len(rows), size)]
+    return np.mean([f1(predict(candidate, train, test), test[LABEL].to_numpy(int)) for train, test in splits])

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shiplag.ml import encoder
-from shiplag.ml.encoder import fit_encoders
+from shiplag.ml.encoder import NestedEncoders, fit_encoder, with_slots
 from shiplag.ml.features import FeatureColumns, FeatureSpace, describe_fills, impute
 from shiplag.ml.training import balanced_weights
 from shiplag.operators import lookup
@@ -78,7 +78,7 @@ def test_a_column_without_values_has_no_width(training):
 def test_training_vectors_follow_the_feature_order(training, tmp_path, monkeypatch, max_searched):
     monkeypatch.setattr(encoder, "MAX_SEARCHED_CATEGORIES", max_searched)
     rows = training.where("row_id < 6")
-    fitted = fit_encoders(rows, FeatureColumns.of(rows))[()]
+    fitted = fit_encoder(rows, FeatureColumns.of(rows))
     names = [feature.feature_name for feature in fitted.features]
     assert names == ["num__amount", "cat__state_", "cat__state_B", "cat__state_b"]
 
@@ -92,10 +92,20 @@ def test_training_vectors_follow_the_feature_order(training, tmp_path, monkeypat
     ]
 
 
-def test_a_model_refuses_more_categories_than_it_can_hold(training, monkeypatch):
-    monkeypatch.setattr(encoder, "MAX_CATEGORIES", 2)
-    with pytest.raises(ValueError, match="categories"):
-        fit_encoders(training, FeatureColumns.of(training))
+def test_nested_encoders_learn_only_from_their_own_rows_however_many_categories(training, monkeypatch):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", 1)
+    encoders = NestedEncoders(training, FeatureColumns.of(training), F.expr("int(row_id > 2) + int(row_id > 5)"), 3)
+    assert encoders.encoder(0) == encoder.Encoder({"amount": 1.5, "state": ""}, {"state": ["", "b"]})
+    assert encoders.encoder(1) == encoder.Encoder({"amount": 1.5, "state": "b"}, {"state": ["", "B", "b"]})
+    assert encoders.encoder(2).fills == {"amount": 5.5, "none": 1.0, "state": "b", "blank": "x"}
+
+
+def test_too_many_categories_are_joined_without_a_broadcast(requests, monkeypatch):
+    monkeypatch.setattr(encoder, "MAX_SEARCHED_CATEGORIES", 1)
+    monkeypatch.setattr(encoder, "MAX_BROADCAST_ROWS", 1)
+    slots = with_slots(requests, {"state": ["b", ""]}).select("row_id", encoder.slot_column("state"))
+    assert_same_rows(slots, [(10, 0), (11, 0), (12, 2)])
+    assert "Broadcast" not in slots._jdf.queryExecution().executedPlan().toString()
 
 
 def test_balanced_weights_give_each_class_half(training):

@@ -3,16 +3,19 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from shiplag.ml import newton
+from shiplag.ml import training as training_module
 from shiplag.ml.candidates import Regression, Tree, expand_grid
 from shiplag.ml.scoring import with_predictions
 from shiplag.ml.search import GridSearch
 from shiplag.ml.selection import select_best_candidate
-from shiplag.ml.training import fit, grow_tree, training_set
+from shiplag.ml.training import fit, fit_regressions, grow_tree, training_set
 from shiplag.queries import models, orders_sql
 from shiplag.settings import DEFAULT_GRID, SearchSettings
 from shiplag.sources.tables import load_table
 from tests import exact_models as exact
-from tests.support import assert_same_rows, data_dir, database, feed_of, order, table
+from tests.awkward_tables import write_awkward_tables
+from tests.support import assert_matches_sql, assert_same_rows, data_dir, database, feed_of, order, table
 
 LABEL = "is_long_delivery"
 
@@ -34,6 +37,52 @@ def test_the_regression_reaches_the_true_minimum(spark, labelled_feed):
     assert reached == pytest.approx(exact.regression_objective(exact.best_regression(*problem), *problem), rel=1e-4)
 
 
+def terms_of(model):
+    return np.array([model.intercept, *(feature.coefficient for feature in model.features)])
+
+
+def assert_fold_regressions_reach_their_minimum(spark, folder, monkeypatch):
+    rows = database(folder).sql(f"FROM order_feed WHERE {LABEL} IN (0, 1) ORDER BY {exact.TIME_ORDER}").df()
+    tested = []
+    monkeypatch.setattr(GridSearch, "_test", lambda _, fold, fitted: tested.append((fold, fitted)) or [])
+    settings = SearchSettings(grid={"logistic_regression": DEFAULT_GRID["logistic_regression"]})
+    GridSearch(load_table(spark, folder, "order_feed"), settings).fold_scores()
+
+    assert [len(fitted) for _, fitted in tested] == [6] * 4
+    for fold, fitted in tested:
+        train = rows[: fold.train_rows]
+        x, y = exact.encode(train, train).to_numpy(), train[LABEL].to_numpy(int)
+        for candidate, model in fitted.items():
+            problem = x, y, exact.class_weights(y, candidate.balanced), candidate.C
+            lowest = exact.regression_objective(exact.best_regression(*problem), *problem)
+            assert exact.regression_objective(terms_of(model), *problem) == pytest.approx(lowest, rel=1e-6)
+
+
+def test_regressions_on_folds_reach_their_minimum_too(spark, monkeypatch):
+    assert_fold_regressions_reach_their_minimum(spark, data_dir("sf0.01"), monkeypatch)
+
+
+def test_both_solvers_agree_with_and_without_an_intercept(spark, monkeypatch):
+    monkeypatch.setattr(newton, "MAX_COLLECTED_SUMS", 3)
+    rows = [(number % 7 * 1.5, "abc"[number % 3], int(number % 7 + number % 5 > 6)) for number in range(90)]
+    candidates = [Regression(C=2.0, class_weight="balanced"), Regression(fit_intercept=False, tol=1e-12)]
+    with training_set(table(spark, f"amount double, kind string, {LABEL} int", rows)) as training:
+        by_newton = fit_regressions(training, candidates)
+        monkeypatch.setattr(training_module, "MAX_NEWTON_FEATURES", 0)
+        by_spark_ml = fit_regressions(training, candidates)
+    assert np.array([*map(terms_of, by_newton)]) == pytest.approx(np.array([*map(terms_of, by_spark_ml)]), abs=1e-3)
+    assert by_newton[1].intercept == 0
+
+
+def test_an_enormous_outlier_does_not_stop_a_regression_early(spark):
+    rows = [(float(number % 9), int(number % 9 + number % 4 > 6)) for number in range(100)]
+    fitted = []
+    for outliers in ([], [(1e9, 1)]):
+        with training_set(table(spark, f"amount double, {LABEL} int", rows + outliers).coalesce(1)) as training:
+            fitted.append(terms_of(fit(training, Regression())))
+    assert fitted[1] == pytest.approx(fitted[0], rel=1e-3)
+
+
 def test_the_tree_counts_its_rows_and_is_nearly_as_pure_as_the_best(spark, labelled_feed):
     nodes = sorted(models.train_decision_tree(spark, data_dir("sf0.01")).collect())
     x, y = exact.encode(labelled_feed, labelled_feed), labelled_feed[LABEL].to_numpy(int)
@@ -110,6 +159,18 @@ def test_open_orders_are_scored_like_the_exact_regression_would(spark):
     assert np.mean([row["predict"] == expected[row["order_id"]] for row in scored]) >= 0.99
 
 
+def test_open_orders_are_scored_by_a_model_of_exactly_the_order_table(spark, tmp_path, monkeypatch):
+    folder = write_awkward_tables(data_dir("sf0.001"), tmp_path)
+
+    def check_rows(rows):
+        assert_matches_sql(rows, orders_sql.ORDER_MART, folder)
+        raise InterruptedError
+
+    monkeypatch.setattr(training_module, "training_set", check_rows)
+    with pytest.raises(InterruptedError):
+        models.score_open_orders(spark, folder)
+
+
 def test_a_fold_with_one_training_class_always_predicts_it(spark):
     feed = feed_of(spark, [order(number, is_long_delivery=int(number < 4)) for number in range(10)])
     settings = SearchSettings(grid={"decision_tree": {}, "logistic_regression": {"class_weight": ["balanced"]}})
@@ -141,6 +202,11 @@ def test_an_empty_or_unknown_grid_is_an_error(grid):
         expand_grid(grid)
 
 
+def test_an_unsupported_parameter_is_named_beside_the_supported_ones():
+    with pytest.raises(ValueError, match=r"does not take \['l1_ratio'\].*fit_intercept"):
+        expand_grid({"logistic_regression": {"l1_ratio": [0.5]}})
+
+
 def test_the_winner_has_the_best_mean_and_ties_go_to_the_first(spark):
     results = table(
         spark,
