@@ -5,7 +5,7 @@ document therefore send one row per destination, which holds all of a batch's va
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,10 +29,12 @@ def by_bucket(values: np.ndarray, buckets: np.ndarray) -> tuple[np.ndarray, list
     return used, np.split(values.take(order), np.cumsum(sizes[used]))[:-1]
 
 
-def pack(values: np.ndarray, buckets: np.ndarray, kind: int) -> Columns:
+def pack(
+    values: np.ndarray, buckets: np.ndarray, kind: int, encode: Callable[[np.ndarray], bytes] = np.ndarray.tobytes
+) -> Columns:
     """One parcel of `values` for each of their `buckets`."""
     used, groups = by_bucket(values, buckets)
-    return used, [kind] * len(used), [group.tobytes() for group in groups]
+    return used, [kind] * len(used), list(map(encode, groups))
 
 
 def deliver(parcels: DataFrame, buckets: int) -> DataFrame:

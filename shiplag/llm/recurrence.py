@@ -12,6 +12,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 
 from shiplag.llm import parcels
@@ -40,14 +41,14 @@ class Recurrence:
         distinct, inverse, counts = np.unique(hashes, return_inverse=True, return_counts=True)
         settled = counts[inverse] > 1
         questions = np.rec.fromarrays([hashes[~settled].astype(self.sent), places[~settled]], self._question)
-        yield parcels.pack(questions, self._bucket_of(hashes[~settled]), _ASKING)
+        yield parcels.pack(questions, self._bucket_of(hashes[~settled]), _ASKING, _compress)
         yield self._to_documents(places[settled])
         yield self.probe(distinct[counts > 1])
 
     def probe(self, hashes: np.ndarray) -> Columns:
         """Parcels that make every place with one of these hashes recur."""
         distinct = np.unique_counts(hashes).values
-        return parcels.pack(distinct.astype(self.sent), self._bucket_of(distinct), _PROBE)
+        return parcels.pack(distinct.astype(self.sent), self._bucket_of(distinct), _PROBE, _compress_set)
 
     def recurring_positions(self, sent_parcels: DataFrame) -> DataFrame:
         """The row key and the ascending `positions` of each document with a recurring place."""
@@ -57,7 +58,7 @@ class Recurrence:
 
     def _to_documents(self, places: np.ndarray) -> Columns:
         """Parcels that bring the recurring places of each document together in one bucket."""
-        return parcels.pack(places, (places["id_hash"] ^ places["text_hash"]) % self.buckets, _SETTLED)
+        return parcels.pack(places, (places["id_hash"] ^ places["text_hash"]) % self.buckets, _SETTLED, _compress)
 
     def _bucket_of(self, hashes: np.ndarray) -> np.ndarray:
         step = hashes.itemsize // 4
@@ -68,24 +69,38 @@ class Recurrence:
         questions = np.empty(0, self._question)
         asked, inverse, counts = np.unique(questions["hash"], return_inverse=True, return_counts=True)
         for kind, group in groupby(parcels.unpack(batches), itemgetter(0)):
-            contents = map(itemgetter(1), group)
+            contents = (zstandard.decompress(content) for _, content in group)
             if kind == _ASKING:
                 questions = np.frombuffer(b"".join(contents), self._question)
                 asked, inverse, counts = np.unique(questions["hash"], return_inverse=True, return_counts=True)
             elif kind == _SETTLED:
                 yield from (self._to_documents(np.frombuffer(content, PLACE)) for content in contents)
             elif len(asked):
-                for probes in (np.frombuffer(content, self.sent) for content in contents):
+                for probes in (_from_byte_planes(content, self.sent) for content in contents):
                     nearest = np.minimum(np.searchsorted(asked, probes), len(asked) - 1)
                     counts[nearest[asked[nearest] == probes]] += 1
         yield self._to_documents(questions["place"][counts[inverse] > 1])
 
 
+def _compress(values: np.ndarray) -> bytes:
+    """Neighbouring places repeat their row key, which this shrinks far more than the shuffle's own codec."""
+    return zstandard.compress(values.tobytes(), level=1)
+
+
+def _compress_set(hashes: np.ndarray) -> bytes:
+    """Sorted hashes, all first bytes and then all second bytes and so on, which makes the leading ones nearly free."""
+    return _compress(np.sort(hashes).view(np.uint8).reshape(len(hashes), -1).T)
+
+
+def _from_byte_planes(planes: bytes, dtype: np.dtype) -> np.ndarray:
+    return np.frombuffer(np.frombuffer(planes, np.uint8).reshape(dtype.itemsize, -1).T.tobytes(), dtype)
+
+
 def _per_document(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
     """Repeated rows report the same places again, so they are weeded out whenever what is held has doubled."""
     places, arrived = np.empty(0, PLACE), bytearray()
     for _, content in parcels.unpack(batches):
-        arrived += content
+        arrived += zstandard.decompress(content)
         if len(arrived) > max(places.nbytes, _GATHERED_BYTES):
             places, arrived = _distinct(places, arrived), bytearray()
     places = _distinct(places, arrived)
