@@ -17,7 +17,6 @@ from shiplag.functions.columns import (
     share,
     stack_columns,
     text_columns,
-    with_copies,
 )
 from shiplag.functions.temporal import as_timestamp
 from shiplag.operators.lookup import join_groups, join_lookup, settle
