@@ -33,7 +33,7 @@ def awkward_texts() -> list[tuple[int | None, str | None]]:
         (900, None),
         (901, ""),
         (902, " \t\n\x0b\x0c\r "),
-        (903, "Ünï cöde   日本語\x1f😀 it's <|endoftext|> \x00"),
+        (903, "Ünï\u00a0cöde \u2003 日本語\x1f😀 it's <|endoftext|> \x00"),
         (None, prose(-1, 60)),
         (None, None),
         (904, prose(-2, 50)),

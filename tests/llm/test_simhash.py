@@ -42,7 +42,9 @@ def clouds(count):
     return np.unique(np.array(values, np.uint64))
 
 
-@pytest.mark.parametrize("text", ["", " \n", "One", "one  TWO", "a b c d", "a a a a b", "É é x y z", prose(1, 40_000)], ids=len)
+@pytest.mark.parametrize(
+    "text", ["", " \n", "One", "one  TWO", "a b c d", "a a a a b", "É é\u00a0x y z", prose(1, 40_000)], ids=len
+)
 def test_fingerprints_equal_a_bitwise_vote(text):
     assert simhash(text.encode(), 3) == brute_force_simhash(text)
 
@@ -85,7 +87,10 @@ def test_a_drifting_chain_a_hot_group_and_awkward_rows_each_leave_one_survivor(s
     found = [(doc_id, value % 2**64, group) for doc_id, value, group in groups.components().collect()]
     assert_same_rows(found, expected)
     assert groups.survivors().columns == docs.columns
-    assert_same_rows(groups.survivors().select("doc_id", "fingerprint"), {(row[2], "extra") for row in expected})
+    # Two groups can have the same smallest id, since ids repeat.
+    roots = brute_force_roots([value for _, value, _ in expected], 2)
+    leaders = {roots[value]: (group, "extra") for _, value, group in expected}
+    assert_same_rows(groups.survivors().select("doc_id", "fingerprint"), leaders.values())
 
 
 def test_an_empty_table_has_no_groups(spark):
