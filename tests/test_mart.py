@@ -8,7 +8,7 @@ from shiplag.operators import dimensions, mart
 from shiplag.operators.modes import group_mode
 from shiplag.plans.prepare import MANIFEST, ORDER_TABLE, publish_order_table
 from shiplag.schemas import ORDER_RECORD
-from shiplag.sources.tables import read_csv_exports
+from shiplag.sources.tables import CsvExports
 from tests.support import assert_same_rows, table
 
 # A tiny shop, made up for these tests. Its columns are shuffled and some are not needed.
@@ -52,7 +52,7 @@ def export_dir(tmp_path):
 
 
 def test_the_order_table_is_published_in_time_order_with_its_manifest(spark, export_dir, tmp_path):
-    published = publish_order_table(spark, str(export_dir), str(tmp_path))
+    published = publish_order_table(spark, CsvExports(str(export_dir)), str(tmp_path))
 
     def bought(day):
         return datetime(2023, 1, day)
@@ -89,11 +89,11 @@ def test_the_order_table_is_published_in_time_order_with_its_manifest(spark, exp
 
 def test_a_missing_export_is_an_error(spark, export_dir, tmp_path):
     with pytest.raises(FileNotFoundError, match="vendors.csv"):
-        publish_order_table(spark, str(export_dir), str(tmp_path), {"sellers": "vendors.csv"})
+        publish_order_table(spark, CsvExports(str(export_dir), {"sellers": "vendors.csv"}), str(tmp_path))
 
 
 def test_a_duration_at_a_fixed_threshold_is_not_long(spark, export_dir):
-    labelled = mart.order_mart(read_csv_exports(spark, str(export_dir)), threshold_days=2.0)
+    labelled = mart.order_mart(CsvExports(str(export_dir)), threshold_days=2.0).read(spark)
     assert_same_rows(labelled.where("is_long_delivery = 1").select("order_id"), [("tied",), ("slow",)])
 
 
