@@ -4,13 +4,14 @@ import math
 import os
 from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from shiplag.operators.lookup import local_table
-from shiplag.schemas import ORDER_FEED, TABLES
+from shiplag.schemas import ORDER_FEED
 
 
 def data_dir(name: str) -> str:
@@ -20,8 +21,8 @@ def data_dir(name: str) -> str:
 def database(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view on each table of the folder."""
     connection = duckdb.connect()
-    for name in TABLES:
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+    for path in Path(folder).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
     return connection
 
 
