@@ -2,9 +2,11 @@
 
 import re
 from collections import Counter
+from collections.abc import Collection
 from dataclasses import dataclass
 from enum import IntEnum
 from html.parser import HTMLParser
+from itertools import accumulate
 from typing import NamedTuple
 
 # HTML elements by the part they play.
@@ -19,6 +21,7 @@ _UNSEEN_TAGS = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
+_WRAPPER_TAGS = frozenset("article div form main section table td".split())
 # Elements whose end tag may be left out, and the elements that keep a later one from closing them.
 _LISTS, _TABLE = {"ul", "ol", "menu", "dl"}, {"table"}
 _SCOPE_OF = {"li": _LISTS, "dd": _LISTS, "dt": _LISTS, "td": _TABLE, "th": _TABLE, "tr": _TABLE}
@@ -53,36 +56,84 @@ class Block:
     region: Region
     heading: str | None
 
+    @property
+    def is_title(self) -> bool:
+        return self.heading == "h1"
+
+    @property
+    def body_chars(self) -> int:
+        """The characters that are in neither a heading nor a link."""
+        return 0 if self.heading else round(len(self.text) * (1 - self.link_density))
+
+
+class Page(NamedTuple):
+    """The visible blocks in page order, and the blocks that each element holds, with inner elements first."""
+
+    blocks: list[Block]
+    containers: list[range]
+
 
 class _Element(NamedTuple):
     tag: str
     region: Region
     in_link: bool
     heading: str | None
+    number: int = 0
+    first_block: int = 0
 
 
-def split_blocks(html: str) -> list[Block]:
-    """The visible blocks in page order, with character references decoded and white space collapsed.
+def split_blocks(html: str) -> Page:
+    """A page's blocks, with character references decoded and white space collapsed.
 
     A block ends at a block-level tag or at two line breaks in a row. Broken markup is never an error.
     """
-    splitter = _BlockSplitter()
-    # Browsers skip a marked section like any bogus comment, where the standard parser may raise.
-    splitter.feed(html.replace("<![", "<!-["))
-    splitter.close()
-    splitter.end_block()
-    return splitter.blocks
+    splitter = _BlockSplitter().split(html)
+    if wrappers := splitter.find_wrappers():
+        splitter = _BlockSplitter(wrappers).split(html)
+    return Page(splitter.blocks, list(splitter.containers.values()))
 
 
 class _BlockSplitter(HTMLParser):
-    def __init__(self):
+    """`wrappers` are the numbers of the elements that are not furniture, whatever their tags and names suggest."""
+
+    def __init__(self, wrappers: Collection[int] = ()):
         super().__init__()
         self.blocks: list[Block] = []
+        self.containers: dict[_Element, range] = {}
+        self._wrappers = wrappers
+        self._opened = 0
         self._open = [_Element("", Region.UNMARKED, False, None)]
         self._open_count: Counter[str] = Counter()
         self._pieces: list[tuple[str, _Element]] = []
         self._after_break = False
 
+    def split(self, html: str) -> "_BlockSplitter":
+        # Browsers skip a marked section like any bogus comment, where the standard parser may raise.
+        self.feed(html.replace("<![", "<!-["))
+        self.close()
+        self.end_block()
+        while len(self._open) > 1:
+            self._close(self._open[-1].tag)
+        return self
+
+    def find_wrappers(self) -> set[int]:
+        """Elements that only look like furniture, such as a form around the page or a class "sidebar-right".
+
+        They hold a title and a third of the text, on a page that would otherwise have no title.
+        """
+        if {block.region for block in self.blocks if block.is_title} != {Region.FURNITURE}:
+            return set()
+        titles = list(accumulate((block.is_title for block in self.blocks), initial=0))
+        chars = list(accumulate((block.body_chars for block in self.blocks), initial=0))
+        return {
+            element.number
+            for element, held in self.containers.items()
+            if element.region is Region.FURNITURE
+            and element.tag in _WRAPPER_TAGS
+            and titles[held.stop] > titles[held.start]
+            and 3 * (chars[held.stop] - chars[held.start]) > chars[-1]
+        }
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCK_TAGS or (tag == "br" and self._after_break):
             self.end_block()
@@ -92,9 +143,11 @@ class _BlockSplitter(HTMLParser):
         self._close_implied(tag)
         if tag not in _VOID_TAGS:
             parent, attributes = self._open[-1], dict(attrs)
-            region = max(parent.region, _region_of(tag, attributes, parent.region))
+            self._opened += 1
+            region = max(parent.region, _region_of(tag, attributes, parent.region, self._opened in self._wrappers))
             in_link = parent.in_link or (tag == "a" and "href" in attributes)
-            self._open.append(_Element(tag, region, in_link, tag if tag in _HEADINGS else parent.heading))
+            heading = tag if tag in _HEADINGS else parent.heading
+            self._open.append(_Element(tag, region, in_link, heading, self._opened, len(self.blocks)))
             self._open_count[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -132,10 +185,13 @@ class _BlockSplitter(HTMLParser):
         """Close the innermost such element and all that were left open in it. A stray end tag closes nothing."""
         remaining = self._open_count[tag] - 1
         while self._open_count[tag] > remaining >= 0:
-            self._open_count[self._open.pop().tag] -= 1
+            element = self._open.pop()
+            self._open_count[element.tag] -= 1
+            if element.tag in _BLOCK_TAGS and element.first_block < len(self.blocks):
+                self.containers[element] = range(element.first_block, len(self.blocks))
 
 
-def _region_of(tag: str, attributes: dict[str, str | None], around: Region) -> Region:
+def _region_of(tag: str, attributes: dict[str, str | None], around: Region, is_wrapper: bool) -> Region:
     if tag in _UNSEEN_TAGS or "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or ""):
         return Region.UNSEEN
     if tag in ("html", "body"):
@@ -145,7 +201,7 @@ def _region_of(tag: str, attributes: dict[str, str | None], around: Region) -> R
         labels = _LAYOUT_CLASS.sub("", " ".join(attributes.get(name) or "" for name in ("class", "id", "role")))
         names |= _FURNITURE_NAMES.intersection(map(str.lower, _NAME_WORD.findall(labels)))
     # An article's own header holds its title.
-    if names - {"header"} or (names and around is not Region.ARTICLE):
+    if not is_wrapper and (names - {"header"} or (names and around is not Region.ARTICLE)):
         return Region.FURNITURE
     if "article" in (tag, attributes.get("role")) or attributes.get("itemprop") == "articleBody":
         return Region.ARTICLE

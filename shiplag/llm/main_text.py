@@ -4,10 +4,11 @@ The first pass judges each block alone: running prose is long, rich in stop word
 The second lets the blocks that this cannot decide follow their nearest decided neighbours.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import re
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from enum import Enum, auto
-from itertools import groupby
+from itertools import accumulate, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,6 +26,13 @@ STOP_WORDS = frozenset(
     sur un une à
     al como con del el fue las lo los más no para pero por su sus una y""".split()
 )
+# Headings that open reader comments in the same languages, as in "12 comments" or "Kommentare (3)".
+_COMMENTS_HEADING = re.compile(
+    r"""(reader[ ]|user[ ])?(comments|kommentare|commentaires|comentarios)[\W\d]*
+    | (\d+|no|one)[ ](comments?|repl(y|ies)|responses?|kommentare?|commentaires?|comentarios?)([ ](on|to)[ ]\W.*)?
+    | (leave|add|post|write)[ ]a[ ](comment|reply)\W*""",
+    re.IGNORECASE | re.VERBOSE,
+)
 
 
 @dataclass(frozen=True)
@@ -48,6 +56,8 @@ class Label(Enum):
 
 _DECIDED = (Label.CONTENT, Label.BOILERPLATE)
 
+Judged = Sequence[tuple[Block, Label]]
+
 
 def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules(), html_column: str = "html") -> DataFrame:
     """Add `text`: the blocks of each whole page's article, in order and joined by line feeds, without a shuffle.
@@ -66,19 +76,16 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules(), html_c
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The main text of one page.
 
-    Where the page marks its article, that vouches for what lies inside: its edges count as content,
-    and a lack of stop words, as in a table or a listing, no longer rules a block out by itself.
+    Where the page marks its article or sets it apart, that vouches for what lies inside: its edges count
+    as content, and a lack of stop words, as in a table or a listing, no longer rules a block out by itself.
     """
-    judged = [(block, classify(block, rules)) for block in split_blocks(html)]
-    region = _article_region(judged)
-    if region is Region.UNMARKED:
-        edge = Label.BOILERPLATE
-    else:
+    page, edge = split_blocks(html), Label.BOILERPLATE
+    judged = [(block, classify(block, rules)) for block in _comments_as_furniture(page.blocks)]
+    if article := _marked_article(judged) or _titled_container(judged, page.containers):
         edge = Label.CONTENT
         judged = [
             (block, label if label is Label.CONTENT or _is_link_list(block, rules) else Label.LIKELY)
-            for block, label in judged
-            if block.region is region
+            for block, label in article
         ]
     labels = inherit([label for _, label in judged], edge)
     return "\n".join(block.text for (block, _), label in zip(judged, labels) if label is Label.CONTENT)
@@ -126,16 +133,42 @@ def _from_content(run: Sequence[Label]) -> list[Label]:
 
 def _is_link_list(block: Block, rules: BlockRules) -> bool:
     """A page's title often links to the page itself, and is no list of links for that."""
-    is_title = block.heading == "h1" and block.region is Region.ARTICLE
-    return block.link_density > rules.max_link_density and not is_title
+    return block.link_density > rules.max_link_density and not (block.is_title and block.region is Region.ARTICLE)
+
+
+def _comments_as_furniture(blocks: Iterable[Block]) -> Iterator[Block]:
+    """Reader comments that only a heading announces. They follow the title and end at a heading of their rank."""
+    after_title, rank = False, None
+    for block in blocks:
+        if rank and block.heading and block.heading <= rank:
+            rank = None
+        if block.heading and not rank and block.region is not Region.FURNITURE:
+            # A linked count, as in a byline, only points to the comments.
+            if after_title and not block.link_density and _COMMENTS_HEADING.fullmatch(block.text):
+                rank = block.heading
+            after_title |= block.is_title
+        yield replace(block, region=Region.FURNITURE) if rank else block
 
 
-def _article_region(judged: Sequence[tuple[Block, Label]]) -> Region:
+def _marked_article(judged: Judged) -> Judged:
     """The narrowest marked region with the title or a third of the prose. Mere teasers are often marked too."""
     prose = sum(len(block.text) for block, label in judged if label is Label.CONTENT)
     for region in (Region.ARTICLE, Region.MAIN):
         inside = [(block, label) for block, label in judged if block.region is region]
         own_prose = sum(len(block.text) for block, label in inside if label is Label.CONTENT)
-        if inside and (3 * own_prose >= prose or any(block.heading == "h1" for block, _ in inside)):
-            return region
-    return Region.UNMARKED
+        if inside and (3 * own_prose >= prose or any(block.is_title for block, _ in inside)):
+            return inside
+    return []
+
+
+def _titled_container(judged: Judged, containers: Iterable[range]) -> Judged:
+    """The narrowest element with the title and most of the text, if the page has other blocks on both its sides."""
+    counted = [(block, block.region is not Region.FURNITURE) for block, _ in judged]
+    titles = list(accumulate((counts and block.is_title for block, counts in counted), initial=0))
+    chars = list(accumulate((counts * block.body_chars for block, counts in counted), initial=0))
+    for held in containers:
+        is_set_apart = held.start > 0 and held.stop < len(judged)
+        has_most_text = 2 * (chars[held.stop] - chars[held.start]) > chars[-1]
+        if is_set_apart and has_most_text and titles[held.stop] > titles[held.start]:
+            return [judged[number] for number in held if judged[number][0].region is not Region.FURNITURE]
+    return []

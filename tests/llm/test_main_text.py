@@ -46,6 +46,39 @@ def test_a_marked_article_keeps_blocks_without_stop_words_but_a_teaser_is_no_art
     assert main_text(f"<div class='has-sidebar'>{PROSE}</div><article><a href=/next>Next</a></article>") == PROSE
 
 
+@pytest.mark.parametrize(
+    "opening",
+    ["<form id=page><div>", '<div class="layout sidebar-right"><article>', '<article class="post comments-open">'],
+)
+def test_a_wrapper_that_looks_like_furniture_keeps_its_article(opening):
+    page = f"<nav>{KEYWORDS}</nav>{opening}<h1>Flood</h1><p>{PROSE}</p><div class=ad>{KEYWORDS}</div><p>{MORE_PROSE}"
+    assert main_text(page).split("\n") == ["Flood", PROSE, MORE_PROSE]
+
+
+def test_furniture_with_a_title_of_its_own_is_no_wrapper():
+    assert main_text(f"<header><h1>Site</h1><p>{PROSE}</header><div>{MORE_PROSE}</div>") == MORE_PROSE
+    assert main_text(f"<div class=masthead><h1>Site</h1>Since 1999</div><div>{PROSE}</div>") == PROSE
+    assert main_text(f"<div class=sidebar><h1>Us</h1>{MORE_PROSE}</div><h1>Flood</h1>{PROSE}") == f"Flood\n{PROSE}"
+
+
+def test_an_unmarked_element_with_the_title_and_most_text_is_the_article():
+    article = f"<div><h1>Flood</h1><p>{PROSE}<p>{KEYWORDS}<p>{PROSE}<p>The end.</div>"
+    page = f"<div><p>{MORE_PROSE}</div>{article}<div>Since 1999</div>"
+    assert main_text(page).split("\n") == ["Flood", PROSE, KEYWORDS, PROSE, "The end."]
+
+
+@pytest.mark.parametrize("wrapper", ["article", "div"])
+@pytest.mark.parametrize("heading", ["Comments", "2 comments", "Kommentare (3)", '1 reply to "Flood"', "Add a reply"])
+def test_reader_comments_go_when_only_a_heading_announces_them(wrapper, heading):
+    comments = f"<h3>{heading}</h3><h4>A reader</h4><p>{MORE_PROSE}</p>"
+    assert main_text(f"<{wrapper}><h1>Flood</h1><p>{PROSE}</p>{comments}</{wrapper}>") == f"Flood\n{PROSE}"
+
+
+@pytest.mark.parametrize("heading", ["Comments in Python", "3 responses to rising water", "<a href=#c>3 comments</a>"])
+def test_other_headings_about_comments_cost_no_text(heading):
+    assert main_text(f"<article><h1>Flood</h1><p>{PROSE}<h2>{heading}</h2><p>{MORE_PROSE}").endswith(MORE_PROSE)
+
+
 def test_short_blocks_follow_their_nearest_decided_neighbour():
     labels = {"C": Label.CONTENT, "B": Label.BOILERPLATE, "l": Label.LIKELY, "s": Label.SHORT}
     for given, expected in [("sCsCssB", "CCCCCBB"), ("BslsB", "BBBBB"), ("BsslssC", "BBCCCCC"), ("", "")]:
