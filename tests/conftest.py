@@ -5,7 +5,8 @@ from shiplag.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8"})
+    """A local session that, like a cluster, tries a failed task again."""
+    session = build_session("local[*,2]", {"spark.sql.shuffle.partitions": "8"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 
