@@ -104,7 +104,9 @@ def write_token_records(
 
     rows = docs.select(named(id_column).cast("bigint").alias("doc_id"), valid_text(text_column).alias("text"))
     order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    # Equal rows give equal records, so a much repeated row can be cut into shards by where its copies came from.
+    dealt = rows.withColumn("origin", F.spark_partition_id()).repartitionByRange(*order, "origin")
+    ordered = dealt.drop("origin").sortWithinPartitions(*order)
     map_partitions(ordered, write_shard, INDEX).write.parquet(f"{folder}/index")
 
 
