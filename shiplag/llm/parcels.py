@@ -5,15 +5,25 @@ document therefore send one row per destination, which holds all of a batch's va
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from shiplag.llm.workers import Columns
+from shiplag.llm.workers import Columns, map_partitions
 
 PARCELS = "bucket int, kind int, content binary"
+# With more destinations than this, a batch's parcels get so small that a second shuffle costs less than they do.
+MAX_DIRECT_BUCKETS = 8192
+
+_RELAYED_BYTES = 32 << 20
 
 
 def bucket_count(spark: SparkSession, values: int, per_bucket: int) -> int:
@@ -47,3 +57,77 @@ def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, bytes]]:
     for batch in batches:
         for kind, content in zip(batch["kind"].to_pylist(), batch["content"]):
             yield kind, content.as_py()
+
+
+def compress(values: np.ndarray) -> bytes:
+    """Neighbouring records often repeat a field, which this shrinks far more than the shuffle's own codec."""
+    return zstandard.compress(values.tobytes(), level=1)
+
+
+class Kind(NamedTuple):
+    """The type of some values, and how their bucket expects a parcel of them to be encoded."""
+
+    dtype: np.dtype
+    encode: Callable[[np.ndarray], bytes] = compress
+
+
+@dataclass(frozen=True)
+class DirectRoute:
+    """Takes values of several `kinds` to `buckets` tasks in one shuffle."""
+
+    buckets: int
+    kinds: Mapping[int, Kind]
+
+    def send(self, values: np.ndarray, buckets: np.ndarray, kind: int) -> Columns:
+        return pack(values, buckets, kind, self.kinds[kind].encode)
+
+    def deliver(self, sent: DataFrame) -> DataFrame:
+        return deliver(sent, self.buckets)
+
+
+class RelayedRoute(DirectRoute):
+    """The same delivery in two shuffles, which keeps parcels large however many buckets there are.
+
+    The buckets form a square. A task sends each value to its bucket's row, in a column that is the
+    task's own, and the relay there deals out what it got along the row. Every task thus writes to
+    only the square root of the buckets, and there are as many relays as buckets to share the work.
+    """
+
+    @property
+    def _side(self) -> int:
+        return math.isqrt(self.buckets - 1) + 1
+
+    def _addressed(self, kind: int) -> np.dtype:
+        return np.dtype([("value", self.kinds[kind].dtype), ("column", np.min_scalar_type(self._side))])
+
+    def send(self, values: np.ndarray, buckets: np.ndarray, kind: int) -> Columns:
+        rows, columns = np.divmod(buckets, self._side)
+        addressed = np.empty(len(values), self._addressed(kind))
+        addressed["value"], addressed["column"] = values, columns
+        used_rows, *packed = pack(addressed, rows, kind, compress)
+        return used_rows * self._side + TaskContext.get().partitionId() % self._side, *packed
+
+    def deliver(self, sent: DataFrame) -> DataFrame:
+        return super().deliver(map_partitions(deliver(sent, self._side**2), self._relay, PARCELS))
+
+    def _relay(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        row_start = TaskContext.get().partitionId() // self._side * self._side
+        for kind, group in groupby(unpack(batches), itemgetter(0)):
+            for content in _gathered(zstandard.decompress(content) for _, content in group):
+                addressed = np.frombuffer(content, self._addressed(kind))
+                yield super().send(addressed["value"], row_start + addressed["column"].astype(np.int64), kind)
+
+
+def route_to(buckets: int, kinds: Mapping[int, Kind]) -> DirectRoute:
+    """The cheaper route to so many buckets. Both bring every value to the same bucket."""
+    return (DirectRoute if buckets <= MAX_DIRECT_BUCKETS else RelayedRoute)(buckets, kinds)
+
+
+def _gathered(contents: Iterable[bytes]) -> Iterator[bytearray]:
+    held = bytearray()
+    for content in contents:
+        held += content
+        if len(held) >= _RELAYED_BYTES:
+            yield held
+            held = bytearray()
+    yield held

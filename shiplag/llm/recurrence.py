@@ -6,7 +6,6 @@ hears of a hash at most twice per batch, even if a third of all documents hold i
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
 
@@ -17,6 +16,7 @@ from pyspark.sql import DataFrame
 
 from shiplag.llm import parcels
 from shiplag.llm.joins import ROW_KEY
+from shiplag.llm.parcels import Kind
 from shiplag.llm.workers import Columns, map_partitions
 
 PLACE = np.dtype([("id_hash", "<i8"), ("text_hash", "<i8"), ("position", "<i4")])
@@ -25,40 +25,38 @@ _ASKING, _PROBE, _SETTLED = range(3)
 _GATHERED_BYTES = 32 << 20
 
 
-@dataclass(frozen=True)
 class Recurrence:
     """A search over `buckets` tasks. A hash's last four bytes pick its bucket, and only the rest travel, as `sent`."""
 
-    buckets: int
-    sent: np.dtype
-
-    @property
-    def _question(self) -> np.dtype:
-        return np.dtype([("hash", self.sent), ("place", PLACE)])
+    def __init__(self, buckets: int, sent: np.dtype):
+        self.buckets, self.sent = buckets, sent
+        self._question = np.dtype([("hash", sent), ("place", PLACE)])
+        kinds = {_ASKING: Kind(self._question), _PROBE: Kind(sent, _compress_set), _SETTLED: Kind(PLACE)}
+        self._route = parcels.route_to(buckets, kinds)
 
     def ask(self, hashes: np.ndarray, places: np.ndarray) -> Iterator[Columns]:
         """Parcels that ask whether the hash at each place recurs."""
         distinct, inverse, counts = np.unique(hashes, return_inverse=True, return_counts=True)
         settled = counts[inverse] > 1
         questions = np.rec.fromarrays([hashes[~settled].astype(self.sent), places[~settled]], self._question)
-        yield parcels.pack(questions, self._bucket_of(hashes[~settled]), _ASKING, _compress)
+        yield self._route.send(questions, self._bucket_of(hashes[~settled]), _ASKING)
         yield self._to_documents(places[settled])
         yield self.probe(distinct[counts > 1])
 
     def probe(self, hashes: np.ndarray) -> Columns:
         """Parcels that make every place with one of these hashes recur."""
         distinct = np.unique_counts(hashes).values
-        return parcels.pack(distinct.astype(self.sent), self._bucket_of(distinct), _PROBE, _compress_set)
+        return self._route.send(distinct.astype(self.sent), self._bucket_of(distinct), _PROBE)
 
     def recurring_positions(self, sent_parcels: DataFrame) -> DataFrame:
         """The row key and the ascending `positions` of each document with a recurring place."""
-        answers = map_partitions(parcels.deliver(sent_parcels, self.buckets), self._answer, parcels.PARCELS)
+        answers = map_partitions(self._route.deliver(sent_parcels), self._answer, parcels.PARCELS)
         schema = "id_hash bigint, text_hash bigint, positions array<int>"
-        return map_partitions(parcels.deliver(answers, self.buckets), _per_document, schema)
+        return map_partitions(self._route.deliver(answers), _per_document, schema)
 
     def _to_documents(self, places: np.ndarray) -> Columns:
         """Parcels that bring the recurring places of each document together in one bucket."""
-        return parcels.pack(places, (places["id_hash"] ^ places["text_hash"]) % self.buckets, _SETTLED, _compress)
+        return self._route.send(places, (places["id_hash"] ^ places["text_hash"]) % self.buckets, _SETTLED)
 
     def _bucket_of(self, hashes: np.ndarray) -> np.ndarray:
         step = hashes.itemsize // 4
@@ -82,14 +80,9 @@ class Recurrence:
         yield self._to_documents(questions["place"][counts[inverse] > 1])
 
 
-def _compress(values: np.ndarray) -> bytes:
-    """Neighbouring places repeat their row key, which this shrinks far more than the shuffle's own codec."""
-    return zstandard.compress(values.tobytes(), level=1)
-
-
 def _compress_set(hashes: np.ndarray) -> bytes:
     """Sorted hashes, all first bytes and then all second bytes and so on, which makes the leading ones nearly free."""
-    return _compress(np.sort(hashes).view(np.uint8).reshape(len(hashes), -1).T)
+    return parcels.compress(np.sort(hashes).view(np.uint8).reshape(len(hashes), -1).T)
 
 
 def _from_byte_planes(planes: bytes, dtype: np.dtype) -> np.ndarray:

@@ -2,6 +2,7 @@ from collections import Counter
 
 import pytest
 
+from shiplag.llm import parcels
 from shiplag.llm.substring_dedup import remove_repeated_passages
 from tests.llm.corpora import awkward_texts, documents, prose, with_clashing_columns, words_of
 from tests.support import assert_same_rows
@@ -23,6 +24,13 @@ def test_dense_random_repeats_equal_brute_force(spark, window, vocabulary):
     assert_same_rows(found.drop("repeats"), brute_force(rows, window))
 
 
+def test_relayed_parcels_give_the_same_repeats(spark, monkeypatch):
+    monkeypatch.setattr(parcels, "MAX_DIRECT_BUCKETS", 1)
+    rows = [(number, prose(number, number, 4)) for number in range(60)]
+    found = remove_repeated_passages(documents(spark, rows, partitions=8), window=6)
+    assert_same_rows(found.drop("repeats"), brute_force(rows, 6))
+
+
 def test_passages_are_found_at_every_alignment_among_awkward_rows(spark):
     rows = [(1000, "again " * 36), (1001, "short " * 35), *awkward_texts()]
     for length in (34, 35):
