@@ -72,7 +72,8 @@ def repeated_fingerprints(fingerprints: DataFrame, fingerprint_bits: int) -> Dat
             filters = [CountingQuotientFilter.of(group, fingerprint_bits).to_bytes() for group in groups]
             yield used, np.zeros_like(used), filters
 
-    filters = parcels.deliver(map_partitions(fingerprints, build, parcels.PARCELS), shards)
+    # A partition sized for texts holds few fingerprints, which would leave one or two per filter among many shards.
+    filters = parcels.deliver(map_partitions(fingerprints.coalesce(shards), build, parcels.PARCELS), shards)
     return map_partitions(filters, _merge_shard, "fingerprint bigint, count bigint")
 
 
