@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from shiplag.runtime import checkpoint
+from shiplag.runtime import checkpoint, input_bytes
 
 MAX_BROADCAST_ROWS = 100_000
+MAX_REREAD_BYTES = 1 << 30
 
 
 def local_table(spark: SparkSession, records: Sequence[Mapping], schema: T.StructType) -> DataFrame:
@@ -22,13 +23,16 @@ def settle(table: DataFrame) -> DataFrame:
     """Compute a table of narrow rows now, so that using it several times repeats no work.
 
     Up to `MAX_BROADCAST_ROWS` rows it becomes a local table that is safe to broadcast. A larger one
-    is checkpointed and stays distributed.
+    is checkpointed and stays distributed. With over `MAX_REREAD_BYTES` of input, the checkpoint comes
+    before the rows are counted, so that a large input is read only once either way.
     """
     if table.isLocal():
         return table
+    if is_costly := input_bytes(table) > MAX_REREAD_BYTES:
+        table = checkpoint(table)
     head = table.take(MAX_BROADCAST_ROWS + 1)
     if len(head) > MAX_BROADCAST_ROWS:
-        return checkpoint(table)
+        return table if is_costly else checkpoint(table)
     return local_table(table.sparkSession, [row.asDict(recursive=True) for row in head], table.schema)
 
 
