@@ -5,7 +5,7 @@ first counted in coarse cells. The counts show which few cells hold the wanted r
 are looked at again. The rows are scanned twice, or more where a cell is crowded, but never shuffled.
 """
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -34,11 +34,46 @@ def exact_quantiles(
     Null and NaN are skipped. A column without values in a group gets no row there. Rows that were
     already counted stand for their number of copies.
     """
-    keys, wanted = [*by, "column_name"], probabilities.values()
-    counted = _count_cells(_values(rows, columns, by), [*keys, "_magnitude"]).withColumns(
-        {"value_count": F.sum("_rows").over(Window.partitionBy(*keys)), "_before": F.lit(0)}
+    keys = [*by, "column_name"]
+
+    def values_in(cells: DataFrame, names: Sequence[str]) -> DataFrame:
+        return join_lookup(_values(rows, names, by), cells, [*keys, "_magnitude"])
+
+    return _resolve(_count_cells(_values(rows, columns, by), [*keys, "_magnitude"]), keys, probabilities, values_in)
+
+
+def nested_quantiles(
+    rows: DataFrame, columns: Sequence[str], probabilities: Mapping[str, float], first_set: str, set_count: int
+) -> DataFrame:
+    """`exact_quantiles` per `set_no` of growing sets, where a row is in every set from its `first_set` on.
+
+    Each row is counted once, and only the counts are repeated for the later sets.
+    """
+    keys, cell = ["set_no", "column_name"], ["column_name", "_magnitude"]
+    counted = (
+        _count_cells(_values(rows, columns, [first_set]), [first_set, *cell])
+        .withColumn("set_no", F.explode(F.sequence(first_set, F.lit(set_count - 1))))
+        .repartition(*keys)
+        .groupBy("set_no", *cell)
+        .agg(F.sum("_rows").alias("_rows"), F.min("_low").alias("_low"), F.max("_high").alias("_high"))
     )
-    cells = _keep_wanted(counted, keys, wanted)
+
+    def values_in(cells: DataFrame, names: Sequence[str]) -> DataFrame:
+        return join_lookup(_values(rows, names, [first_set]), cells, cell).where(F.col(first_set) <= F.col("set_no"))
+
+    return _resolve(counted, keys, probabilities, values_in)
+
+
+def _resolve(
+    counted: DataFrame,
+    keys: Sequence[str],
+    probabilities: Mapping[str, float],
+    values_in: Callable[[DataFrame, Sequence[str]], DataFrame],
+) -> DataFrame:
+    """From the first-pass cells to quantiles. `values_in` joins cells to their group's values of the same magnitude."""
+    wanted = probabilities.values()
+    totals = {"value_count": F.sum("_rows").over(Window.partitionBy(*keys)), "_before": F.lit(0)}
+    cells = _keep_wanted(counted.withColumns(totals), keys, wanted)
 
     is_crowded = True
     while is_crowded:
@@ -46,7 +81,9 @@ def exact_quantiles(
         # Columns with few distinct values are usually done after the first pass and are not read again.
         largest = _largest_open_cells(cells)
         if largest:
-            cells = _narrow(_values(rows, [name for name in columns if name in largest], by), cells, keys, wanted)
+            is_open = F.col("_low") < F.col("_high")
+            parts = _narrow(values_in(cells.where(is_open), list(largest)), keys, wanted)
+            cells = parts.unionByName(cells.where(~is_open))
         is_crowded = any(size > MAX_SORTED_ROWS for size in largest.values())
     quantiles = [_interpolate(probability).alias(name) for name, probability in probabilities.items()]
     return cells.groupBy(*keys, "value_count").agg(*quantiles)
@@ -101,15 +138,15 @@ def _keep_wanted(cells: DataFrame, parent: Sequence[str], probabilities: Collect
     return ranked.where(reduce(or_, map(_holds, ranks)))
 
 
-def _narrow(values: DataFrame, cells: DataFrame, keys: Sequence[str], probabilities: Collection[float]) -> DataFrame:
-    """Replace each cell of several values by those of its parts that still hold a wanted rank."""
+def _narrow(values: DataFrame, keys: Sequence[str], probabilities: Collection[float]) -> DataFrame:
+    """Of the cells that are joined to `values`, the parts that still hold a wanted rank."""
     value, low, high = F.col("value"), F.col("_low"), F.col("_high")
     part = F.when(F.col("_rows") <= MAX_SORTED_ROWS, value).otherwise(
         F.rint((value - low) / (high - low) * PARTS_PER_CELL)
     )
-    inside = join_lookup(values, cells.where(low < high), [*keys, "_magnitude"]).where(value.between(low, high))
+    inside = values.where(value.between(low, high))
     parts = _count_cells(inside, [*keys, "_magnitude", "value_count", "_before", part.alias("_part")])
-    return _keep_wanted(parts.drop("_part"), [*keys, "_before"], probabilities).unionByName(cells.where(low == high))
+    return _keep_wanted(parts.drop("_part"), [*keys, "_before"], probabilities)
 
 
 def _interpolate(probability: float) -> Column:

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from shiplag.operators import lookup, quantiles
-from shiplag.operators.quantiles import exact_quantile, exact_quantiles
+from shiplag.operators.quantiles import exact_quantile, exact_quantiles, nested_quantiles
 from shiplag.queries.orders import approx_quantile_label
 from tests.support import assert_same_rows, data_dir, table
 
@@ -64,3 +64,17 @@ def test_approximate_labels_stay_within_their_rank_error(spark):
     assert (durations < threshold).sum() <= 0.751 * len(rows) + 1
     assert (durations <= threshold).sum() >= 0.749 * len(rows) - 1
     assert [row["is_long_delivery"] for row in rows] == list(durations > threshold)
+
+
+@pytest.mark.parametrize("max_sorted_rows", [quantiles.MAX_SORTED_ROWS, 3])
+def test_nested_quantiles_equal_those_of_each_whole_set(spark, monkeypatch, max_sorted_rows):
+    monkeypatch.setattr(quantiles, "MAX_SORTED_ROWS", max_sorted_rows)
+    slices = [*awkward_groups().values(), []]
+    rows = [(number, value) for number, values in enumerate(slices) for value in [*values, None]]
+
+    found = nested_quantiles(table(spark, "first int, x double", rows), ["x"], PROBABILITIES, "first", len(slices))
+
+    sets = [np.concatenate(slices[: number + 1]) for number in range(len(slices))]
+    wanted = list(PROBABILITIES.values())
+    expected = [(number, "x", len(values), *np.quantile(values, wanted).tolist()) for number, values in enumerate(sets)]
+    assert_same_rows(found, expected)
