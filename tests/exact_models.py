@@ -50,27 +50,31 @@ def gini(weight_0, weight_1):
     return 2 * weight_0 * weight_1 / (weight_0 + weight_1)
 
 
+def _best_split(x: np.ndarray, by_class: np.ndarray, leaf_size: int) -> tuple[int, float] | None:
+    """The feature and threshold with the least impurity, among all that leave `leaf_size` rows on each side."""
+    order = np.argsort(x.T, axis=1)
+    values = np.take_along_axis(x.T, order, axis=1)
+    rows_left = np.arange(1, len(x))
+    large_enough = np.minimum(rows_left, len(x) - rows_left) >= leaf_size
+    features, cuts = np.nonzero((values[:, :-1] < values[:, 1:]) & large_enough)
+    if not len(cuts):
+        return None
+    left = np.stack([weights[order].cumsum(axis=1)[features, cuts] for weights in by_class.T])
+    best = (gini(*left) + gini(*(by_class.sum(axis=0)[:, None] - left))).argmin()
+    return features[best], values[features[best], cuts[best] : cuts[best] + 2].mean()
+
+
 def best_tree_leaves(
     x: np.ndarray, y: np.ndarray, weights: np.ndarray, depth: int, leaf_size: int, path: tuple = ()
 ) -> Iterator[tuple[tuple, float, float]]:
     """The leaves of a tree that tries every split: each one's path of (feature, threshold, is left) and weights."""
     by_class = np.column_stack([weights * (1 - y), weights * y])
     total = by_class.sum(axis=0)
-    splits = []
-    for feature in range(x.shape[1] if depth and total.all() else 0):
-        order = np.argsort(x[:, feature])
-        values = x[order, feature]
-        cuts = np.flatnonzero(values[:-1] < values[1:])
-        cuts = cuts[(cuts + 1 >= leaf_size) & (len(y) - cuts - 1 >= leaf_size)]
-        if len(cuts):
-            left = by_class[order].cumsum(axis=0)[cuts]
-            impurity = gini(*left.T) + gini(*(total - left).T)
-            cut = cuts[impurity.argmin()]
-            splits.append((impurity.min(), feature, (values[cut] + values[cut + 1]) / 2))
-    if not splits:
+    split = _best_split(x, by_class, leaf_size) if depth and total.all() else None
+    if split is None:
         yield path, *total
         return
-    _, feature, threshold = min(splits)
+    feature, threshold = split
     for is_left in (True, False):
         side = (x[:, feature] <= threshold) == is_left
         step = (feature, threshold, is_left)
