@@ -23,14 +23,17 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shiplag.functions.columns import named
 from shiplag.llm import storage
 from shiplag.llm.pretokens import TOKEN_ID, CachedTokenizer
 from shiplag.llm.workers import Columns, in_columns, map_partitions, sliced, valid_text
+from shiplag.operators.lookup import local_table
 
 INDEX = "doc_id bigint, shard int, offset bigint, length bigint, n_tokens bigint"
 
+_SHARD_TASKS = "task int, shard int, records bigint, start bigint"
 _LENGTH = struct.Struct("<Q")
 _CHECKSUM = struct.Struct("<I")
 _SEQUENCE_HEAD = struct.Struct("<q?B")
@@ -123,27 +126,29 @@ def read_token_records(spark: SparkSession, folder: str) -> DataFrame:
     """
     totals = read_index(spark, folder).groupBy("shard").agg(F.count("*"), F.sum("n_tokens")).collect()
     shards, tokens_before = [], 0
-    for shard, records, tokens in sorted(totals):
-        shards.append((shard, records, tokens_before))
+    for task, (shard, records, tokens) in enumerate(sorted(totals)):
+        shards.append({"task": task, "shard": shard, "records": records, "start": tokens_before})
         tokens_before += tokens
-
-    def records_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-        for number in chain.from_iterable(batch["id"].to_pylist() for batch in batches):
-            shard, records, start = shards[number]
-            path = f"{folder}/{_shard_name(shard)}"
-            with storage.open_stream(path) as stream:
-                for _ in range(records):
-                    doc_id, token_ids = read_frame(stream)
-                    yield doc_id, start, len(token_ids), token_ids.astype(TOKEN_ID).tobytes(), path
-                    start += len(token_ids)
-                if stream.read(1):
-                    raise CorruptRecord(f"{path} goes on after the {records} records that the index lists.")
-
-    return map_partitions(
-        spark.range(len(shards), numPartitions=max(1, len(shards))),
-        lambda batches: in_columns(records_of(batches), lambda record: len(record[3]) + len(record[4])),
-        "doc_id bigint, start bigint, n_tokens bigint, token_ids binary, path string",
-    )
+    # As rows, the totals reach only their own shard's task. In a closure, every task would load all of them.
+    tasks = local_table(spark, shards, T.StructType.fromDDL(_SHARD_TASKS)).repartitionById(max(1, len(shards)), "task")
+
+    def read_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        for task in chain.from_iterable(batch.to_pylist() for batch in batches):
+            rows = _shard_rows(f"{folder}/{_shard_name(task['shard'])}", task["records"], task["start"])
+            yield from in_columns(rows, lambda row: len(row[3]) + len(row[4]))
+
+    schema = "doc_id bigint, start bigint, n_tokens bigint, token_ids binary, path string"
+    return map_partitions(tasks, read_shards, schema)
+
+
+def _shard_rows(path: str, records: int, start: int) -> Iterator[tuple]:
+    with storage.open_stream(path) as stream:
+        for _ in range(records):
+            doc_id, token_ids = read_frame(stream)
+            yield doc_id, start, len(token_ids), token_ids.astype(TOKEN_ID).tobytes(), path
+            start += len(token_ids)
+        if stream.read(1):
+            raise CorruptRecord(f"{path} goes on after the {records} records that the index lists.")
 
 
 def read_shuffled(spark: SparkSession, folder: str, seed: int) -> DataFrame:

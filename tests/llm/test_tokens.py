@@ -114,7 +114,8 @@ def test_awkward_rows_survive_sequential_and_shuffled_reads(spark, tmp_path, lib
     assert_same_rows([(record.doc_id, bytes(record.token_ids)) for record in records], expected)
     assert [record.doc_id for record in records] == [*sorted(row[0] for row in rows if row[0] is not None), None, None]
     assert [record.start for record in records[1:]] == list(accumulate(record.n_tokens for record in records[:-1]))
-    assert len({record.path for record in records}) > 1
+    readers = set(read_token_records(spark, folder).select("path", F.spark_partition_id()).collect())
+    assert len(readers) == len({task for _, task in readers}) == len({record.path for record in records}) > 1
 
     first, again, other = [read_shuffled(spark, folder, seed).collect() for seed in (1, 1, 2)]
     assert first == again != other
