@@ -3,6 +3,9 @@
 A place *asks* the bucket of its hash. A *probe* is a bare hash that only answers. Places that meet
 their hash twice within a batch need not ask and leave one probe for the others. A bucket therefore
 hears of a hash at most twice per batch, even if a third of all documents hold it.
+
+A place's way thus depends on its batch. A task that is repeated after a lost executor must see the
+same batches again, or a place could move to a bucket that has already finished.
 """
 
 from collections.abc import Iterable, Iterator

@@ -26,7 +26,7 @@ from shiplag.llm.joins import ROW_KEY, row_key
 from shiplag.llm.parcels import PARCELS, bucket_count
 from shiplag.llm.recurrence import PLACE, Recurrence
 from shiplag.llm.words import FIRST_BASE, SECOND_BASE, HashedWords, merge_spans, split_words
-from shiplag.llm.workers import Columns, map_partitions, sliced, text_bytes, with_computed
+from shiplag.llm.workers import Columns, in_repeatable_order, map_partitions, sliced, text_bytes, with_computed
 from shiplag.runtime import checkpoint
 
 PLACES_PER_BUCKET = 1_000_000
@@ -57,12 +57,14 @@ def remove_repeated_passages(
     # A word and its separator take two bytes at least.
     most_blocks = (rows.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0) // (2 * block)
     blocks = Recurrence(bucket_count(spark, most_blocks, PLACES_PER_BUCKET), np.dtype("<u4"))
-    block_parcels = map_partitions(rows, partial(_index_and_probe, blocks, window, block), PARCELS)
+    scanned = in_repeatable_order(rows, ROW_KEY)
+    block_parcels = map_partitions(scanned, partial(_index_and_probe, blocks, window, block), PARCELS)
     hits = checkpoint(blocks.recurring_positions(block_parcels))
 
     most_windows = (hits.agg(F.sum(F.size("positions"))).first()[0] or 0) * block
     windows = Recurrence(bucket_count(spark, most_windows, PLACES_PER_BUCKET), np.dtype("S12"))
     # Both joins take the same columns of `rows`, so Spark shuffles the texts once and reads them twice.
+    # A merge join also gives its rows in a repeatable order.
     anchored = rows.join(hits.hint("merge"), ROW_KEY)
     repeated = windows.recurring_positions(map_partitions(anchored, partial(_extend, windows, window, block), PARCELS))
     marked = rows.join(repeated.hint("merge"), ROW_KEY, "left")

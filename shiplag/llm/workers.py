@@ -67,6 +67,16 @@ def sliced(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> I
             yield batch[rows]
 
 
+def in_repeatable_order(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The same partitions, which a repeated task cuts into the same batches. Rows with equal `key` must be equal.
+
+    Files are always read in one order, and cost nothing here. A shuffle hands over its rows as they
+    happen to arrive, so these are sorted.
+    """
+    is_shuffled = "Exchange" in rows._jdf.queryExecution().executedPlan().treeString()
+    return rows.sortWithinPartitions(*key) if is_shuffled else rows
+
+
 def offsets_of(lengths: Sequence[int]) -> np.ndarray:
     """Where each of some consecutive pieces starts, and then where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

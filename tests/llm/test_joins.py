@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shiplag.llm import joins, storage
 from shiplag.llm.components import connected_components
+from shiplag.llm.workers import in_repeatable_order
 from tests.llm.corpora import brute_force_components
 from tests.support import table
 
@@ -23,6 +24,13 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, many_partiti
     assert len({task for _, count, task in found if count == 1000}) >= 6
 
 
+def test_shuffled_rows_get_one_order_however_they_arrive_and_scans_are_left_alone(spark):
+    rising, falling = spark.range(50), spark.range(49, -1, -1)
+    first, second = [in_repeatable_order(rows.repartition(3, "id"), ["id"]).collect() for rows in (rising, falling)]
+    assert first == second and len(first) == 50
+    assert in_repeatable_order(falling, ["id"]) is falling
+
+
 def test_components_of_a_chain_a_hub_and_repeated_links_over_many_tasks(spark):
     nodes = random.Random(1).sample(range(-500, 500), 90)
     links = [*zip(nodes[:39], nodes[1:40]), *((nodes[40], leaf) for leaf in nodes[41:80]), (nodes[80], nodes[80])]
