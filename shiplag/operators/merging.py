@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shiplag.functions.columns import named
 from shiplag.operators.lookup import join_groups
+from shiplag.operators.repeats import Repeats
 from shiplag.runtime import broadcast_limit, estimated_bytes
 from shiplag.schemas import ARRIVAL, ORDER_ID
 
@@ -31,19 +32,26 @@ def keep_latest(rows: DataFrame, keys: Sequence[str] = (ORDER_ID,), arrival: Seq
 
 
 def upsert(
-    stored: DataFrame, changes: DataFrame, keys: Sequence[str] = (ORDER_ID,), arrival: Sequence[str] = ARRIVAL
+    stored: DataFrame,
+    changes: DataFrame,
+    keys: Sequence[str] = (ORDER_ID,),
+    arrival: Sequence[str] = ARRIVAL,
+    rescan: bool = False,
 ) -> DataFrame:
     """`keep_latest` over both tables, given that `stored` already has one row per key.
 
     While the changed keys are within Spark's broadcast limit, stored rows without a change pass straight
-    through and are never shuffled. Beyond it, the stored table is read once and shuffled once.
+    through and are never shuffled. Beyond it, the stored table is read once and shuffled once. Tables that
+    are cheap to `rescan` have their keys compared first, so that only the contested rows are shuffled.
     """
     if not set(keys) <= set(changes.columns):
         return append_by_name(stored, changes)
     if not set(keys) <= set(stored.columns):
         return append_by_name(stored, keep_latest(changes, keys, arrival))
     if estimated_bytes(changes.select(*keys)) > broadcast_limit(changes.sparkSession):
-        return keep_latest(append_by_name(stored, changes), keys, arrival)
+        rows = append_by_name(stored, changes)
+        repeats = Repeats.find(rows, keys) if rescan else Repeats()
+        return repeats.treat(rows, lambda contested: keep_latest(contested, keys, arrival))
     changed_keys = F.broadcast(changes.select(*keys).distinct())
     untouched = join_groups(stored, changed_keys, keys, "left_anti")
     contested = join_groups(stored, changed_keys, keys, "left_semi")

@@ -47,7 +47,7 @@ class UpsertTable:
         parts = [self.spark.read.parquet(folder) for folder in folders]
         if columns is not None:
             parts = [part.drop(*set(part.columns) - {*columns, *self.keys, *self.arrival}) for part in parts]
-        return self._combine(*parts)
+        return self._combine(*parts, rescan=True)
 
     def preview(self, rows: DataFrame, step: int) -> DataFrame:
         """The table as of `step` with `rows` upserted, in one merge and without storing anything."""
@@ -114,5 +114,5 @@ class UpsertTable:
             return "combined", folders[1:]
         return "changes", []
 
-    def _combine(self, oldest: DataFrame, *newer: DataFrame) -> DataFrame:
-        return upsert(oldest, append_by_name(*newer), self.keys, self.arrival) if newer else oldest
+    def _combine(self, oldest: DataFrame, *newer: DataFrame, rescan: bool = False) -> DataFrame:
+        return upsert(oldest, append_by_name(*newer), self.keys, self.arrival, rescan) if newer else oldest

@@ -2,7 +2,7 @@
 
 import pytest
 
-from shiplag.operators import drift, repeats
+from shiplag.operators import drift, merging, repeats
 from shiplag.operators.merging import keep_latest
 from shiplag.operators.repeats import Repeats
 from shiplag.plans import intake
@@ -47,3 +47,16 @@ def test_a_compressed_export_reads_back_unchanged(spark, tmp_path):
     write_csv(rows, str(tmp_path), compress=True)
     assert list(tmp_path.glob("*.csv.gz"))
     assert_same_rows(read_csv(spark, str(tmp_path), rows.schema), rows)
+
+
+def test_reading_after_a_large_upsert_groups_only_the_contested_rows(spark, tmp_path, monkeypatch, session_setting):
+    old = feed_of(spark, map(order, range(50)))
+    new = feed_of(spark, [order(number, 2, order_id=f"order-{number - 2}") for number in range(50, 80)])
+    stored = upserts.UpsertTable(spark, str(tmp_path))
+    stored.merge(old, step=1)
+    stored.merge(new, step=2)
+    session_setting("spark.sql.autoBroadcastJoinThreshold", "1")
+
+    grouped = record_inputs(monkeypatch, merging, "keep_latest")
+    assert_same_rows(stored.read(), keep_latest(old.union(new)))
+    assert [rows.count() for rows in grouped] == [4]
