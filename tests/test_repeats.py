@@ -10,6 +10,7 @@ from shiplag.plans.workspace import Workspace
 from shiplag.sources import upserts
 from shiplag.sources.csv import read_csv, write_csv
 from tests.support import assert_same_rows, feed_of, order, table
+from tests.test_plans import plan_of
 
 
 @pytest.fixture(scope="module")
@@ -60,3 +61,16 @@ def test_reading_after_a_large_upsert_groups_only_the_contested_rows(spark, tmp_
     grouped = record_inputs(monkeypatch, merging, "keep_latest")
     assert_same_rows(stored.read(), keep_latest(old.union(new)))
     assert [rows.count() for rows in grouped] == [4]
+
+
+@pytest.mark.parametrize("absent", [[], ["order_id"]])
+def test_the_table_after_each_batch_needs_no_merge_of_its_own(spark, tmp_path, absent):
+    ids = ["a", "b", None, "a", "c", "c", None, "d", "a", "e", "b", "f"]
+    rows = feed_of(spark, [order(number, 1 + number // 3, order_id=name) for number, name in enumerate(ids)])
+    rows, stored = rows.drop(*absent), upserts.UpsertTable(spark, str(tmp_path))
+    stored.merge(rows.where("batch_no = 1"), step=1)
+
+    with stored.previews(rows.where("batch_no > 1"), step=1) as after:
+        for number in (2, 3, 4):
+            assert_same_rows(after(number), keep_latest(rows.where(f"batch_no <= {number}")))
+            assert "Exchange" not in plan_of(after(number))
